@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from katalo.operators import hierarchy
 from katalo.operators.records import category_records, category_rejects
 from katalo.plans import inputs
+from katalo.plans.reference_sql import CATEGORY_FIELDS, JAVA_LOWER, STRICT_INT, STRIP
 
 
 def category_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,56 @@ def category_depths(records: DataFrame) -> DataFrame:
 
 def category_depths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_depths(category_records(inputs.category_lines(spark, data_dir)))
+
+
+# DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
+_PARSE_SQL = f"""
+WITH p AS (SELECT line_id, file_name, line_no, line, {CATEGORY_FIELDS} AS f FROM category_lines),
+q AS (SELECT *,
+        CASE WHEN {STRICT_INT.format(x='f[1]')} THEN TRY_CAST(f[1] AS BIGINT) END AS category_id,
+        CASE WHEN {STRICT_INT.format(x='f[2]')} THEN TRY_CAST(f[2] AS BIGINT) END AS parent_id,
+        CASE WHEN {STRICT_INT.format(x='f[3]')} THEN TRY_CAST(f[3] AS INTEGER) END AS shop_id
+      FROM p),
+r AS (SELECT *, CASE WHEN line IS NULL THEN 'null_line' WHEN len(f) <> 4 THEN 'field_count'
+                     WHEN category_id IS NULL THEN 'bad_category_id' WHEN parent_id IS NULL THEN 'bad_parent_id'
+                     WHEN shop_id IS NULL THEN 'bad_shop_id' END AS reason
+      FROM q),
+rec AS (SELECT line_id, category_id, parent_id, shop_id, {STRIP.format(x='f[4]')} AS label FROM r WHERE reason IS NULL)
+"""
+
+CATEGORY_RECORDS_SQL = _PARSE_SQL + "SELECT * FROM rec"
+
+CATEGORY_LINE_REJECTS_SQL = _PARSE_SQL + """
+SELECT line_id, file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
+"""
+
+CATEGORY_CHILD_COUNTS_SQL = _PARSE_SQL + """
+SELECT parent_id, count(DISTINCT category_id) FILTER (WHERE category_id <> parent_id)::BIGINT AS children,
+       count(DISTINCT shop_id)::BIGINT AS shops, count(*)::BIGINT AS lines
+FROM rec WHERE parent_id <> 0 GROUP BY parent_id
+"""
+
+CATEGORY_LABEL_CONFLICTS_SQL = _PARSE_SQL + f"""
+, low AS (SELECT category_id, shop_id, {JAVA_LOWER.format(x='label')} AS label FROM rec)
+SELECT category_id, count(DISTINCT label)::BIGINT AS labels, count(DISTINCT shop_id)::BIGINT AS shops,
+       count(*)::BIGINT AS lines, min(label) AS sample_label
+FROM low GROUP BY category_id HAVING count(DISTINCT label) >= 2
+"""
+
+CATEGORY_DEPTHS_SQL = _PARSE_SQL.replace("WITH p AS", "WITH RECURSIVE p AS") + """
+, edges AS (SELECT DISTINCT category_id AS child, parent_id AS parent FROM rec
+            WHERE parent_id <> 0 AND parent_id <> category_id),
+nodes AS (SELECT category_id AS node FROM rec UNION SELECT parent_id FROM rec WHERE parent_id <> 0),
+roots AS (SELECT node FROM nodes WHERE node NOT IN (SELECT child FROM edges)),
+walk(node, root, depth) AS (
+  SELECT node, node, 0 FROM roots
+  UNION
+  SELECT e.child, w.root, w.depth + 1 FROM walk w JOIN edges e ON e.parent = w.node WHERE w.depth < 64),
+best AS (SELECT node, min(depth) AS d FROM walk GROUP BY node),
+rt AS (SELECT w.node, w.depth, min(w.root) AS root FROM walk w JOIN best b ON w.node = b.node AND w.depth = b.d
+       GROUP BY w.node, w.depth),
+par AS (SELECT child AS node, count(*) AS parents FROM edges GROUP BY child)
+SELECT n.node AS category_id, rt.depth::INTEGER AS depth, rt.root AS root_id,
+       coalesce(par.parents, 0)::BIGINT AS parents
+FROM nodes n LEFT JOIN rt USING (node) LEFT JOIN par USING (node)
+"""

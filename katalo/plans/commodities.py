@@ -17,6 +17,7 @@ from katalo.operators.records import (
     require_valid,
 )
 from katalo.plans import inputs
+from katalo.plans.reference_sql import STRICT_INT
 
 
 def commodity_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +97,47 @@ def distinct_records(dump: DataFrame) -> DataFrame:
 
 def distinct_commodity_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(inputs.commodity_dump(spark, data_dir))
+
+
+# DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
+_PARSE_SQL = f"""
+WITH p AS (SELECT rec_key, value,
+             CASE WHEN value IS NULL THEN NULL WHEN rtrim(value, chr(1)) = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(value, chr(1)), chr(1)) END AS f
+           FROM commodity_dump),
+q AS (SELECT *, CASE WHEN {STRICT_INT.format(x='f[1]')} THEN TRY_CAST(f[1] AS BIGINT) END AS commodity_id,
+             len(f) AS n FROM p),
+r AS (SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN commodity_id IS NULL THEN 'bad_id'
+                     WHEN n < 65 THEN 'too_short' END AS reason,
+             f[61] || '/' || f[62] || '/' || f[63] || f[64] || f[65] AS path
+      FROM q),
+rec AS (SELECT rec_key, commodity_id, f[61] AS attr60, f[62] AS attr61, f[63] AS attr62, f[64] AS attr63,
+               f[65] AS attr64, path, value FROM r WHERE reason IS NULL)
+"""
+
+COMMODITY_RECORDS_SQL = _PARSE_SQL + """
+SELECT rec_key, commodity_id, attr60, attr61, attr62, attr63, attr64, path FROM rec
+"""
+
+COMMODITY_RECORD_REJECTS_SQL = _PARSE_SQL + """
+SELECT rec_key, reason, n::INTEGER AS n_fields FROM r WHERE reason IS NOT NULL
+"""
+
+COMMODITY_PATHS_SQL = _PARSE_SQL + """
+SELECT commodity_id, string_agg(path, ' ' ORDER BY path) AS paths FROM rec GROUP BY commodity_id ORDER BY commodity_id
+"""
+
+COMMODITY_PATH_FREQUENCY_SQL = _PARSE_SQL + """
+SELECT path, count(DISTINCT commodity_id)::BIGINT AS commodities, count(*)::BIGINT AS records FROM rec GROUP BY path
+"""
+
+COMMODITY_VERSIONS_SQL = _PARSE_SQL + """
+SELECT commodity_id, count(*)::BIGINT AS records, count(DISTINCT value)::BIGINT AS distinct_values,
+       count(DISTINCT path)::BIGINT AS distinct_paths, min(rec_key) AS min_rec_key, max(rec_key) AS max_rec_key
+FROM rec GROUP BY commodity_id
+"""
+
+DISTINCT_COMMODITY_RECORDS_SQL = """
+SELECT min(rec_key) AS rec_key, count(*)::BIGINT AS copies, value
+FROM commodity_dump WHERE value IS NOT NULL GROUP BY value
+"""

@@ -17,6 +17,7 @@ from katalo.operators.aggregate import count_by
 from katalo.operators.ranking import top_n
 from katalo.operators.records import CATEGORY_ARITY, four_field_lines, raw_label
 from katalo.plans import inputs
+from katalo.plans.reference_sql import APPLIED_PATTERNS, CATEGORY_FIELDS, JAVA_LOWER, STRIP, scrub_cte
 
 INT32_MAX = 2_147_483_647
 
@@ -201,3 +202,72 @@ def frequent_labels(lines: DataFrame, support: float = 0.001) -> DataFrame:
 
 def approx_frequent_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_labels(inputs.category_lines(spark, data_dir))
+
+
+# DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
+
+_DAY_SQL = "CAST(regexp_extract(file_name, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)"
+
+_KEPT_LABELS_SQL = f"""
+WITH fl AS (SELECT file_name, arrived_at, {CATEGORY_FIELDS} AS f FROM category_lines WHERE line IS NOT NULL),
+kept AS (SELECT file_name, arrived_at, {STRIP.format(x='f[4]')} AS label FROM fl WHERE len(f) = 4)
+"""
+
+LABEL_FREQUENCY_SQL = _KEPT_LABELS_SQL + """
+SELECT count(*)::BIGINT AS cnt, label FROM kept GROUP BY label ORDER BY cnt, label
+"""
+
+LABEL_FREQUENCY_CLEANED_SQL = f"""
+WITH RECURSIVE applied AS ({APPLIED_PATTERNS.format(name='decor')}),
+src AS (SELECT line_id, {JAVA_LOWER.format(x='line')} AS s0 FROM category_lines WHERE line IS NOT NULL),
+{scrub_cte('cl', 'src', 'line_id', 's0', '')},
+fl AS (SELECT CASE WHEN rtrim(s, chr(9)) = '' THEN []::VARCHAR[] ELSE string_split(rtrim(s, chr(9)), chr(9)) END AS f
+       FROM cl WHERE k = (SELECT count(*) FROM applied))
+SELECT count(*)::BIGINT AS cnt, {STRIP.format(x='f[4]')} AS label FROM fl WHERE len(f) = 4
+GROUP BY label ORDER BY cnt, label
+"""
+
+TOP_LABELS_SQL = _KEPT_LABELS_SQL + """
+, c AS (SELECT count(*)::BIGINT AS cnt, label FROM kept GROUP BY label)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, label) AS INTEGER) AS rank, cnt, label
+FROM c ORDER BY cnt DESC, label LIMIT 10
+"""
+
+LABEL_DAILY_COUNTS_SQL = _KEPT_LABELS_SQL + f"""
+SELECT {_DAY_SQL} AS day, label, count(*)::BIGINT AS cnt FROM kept GROUP BY ALL
+"""
+
+LABEL_FIRST_SEEN_SQL = _KEPT_LABELS_SQL + f"""
+SELECT label, min({_DAY_SQL}) AS first_day, min(arrived_at) AS first_arrival,
+       count(DISTINCT {_DAY_SQL})::BIGINT AS days, count(*)::BIGINT AS lines
+FROM kept GROUP BY label
+"""
+
+LATE_CATEGORY_FILES_SQL = f"""
+WITH per_file AS (
+  SELECT file_name, {_DAY_SQL} AS day, max(arrived_at) AS arrived_at, count(*)::BIGINT AS lines
+  FROM category_lines GROUP BY file_name),
+d AS (SELECT *, epoch_us(arrived_at) - epoch_us(CAST(day AS TIMESTAMP)) AS us FROM per_file)
+SELECT file_name, day, arrived_at, (us // 1000000)::BIGINT AS late_seconds, lines
+FROM d WHERE us >= 86400000000
+"""
+
+LABEL_VARIANTS_SQL = f"""
+WITH RECURSIVE applied AS ({APPLIED_PATTERNS.format(name='decor')}),
+fl AS (SELECT {CATEGORY_FIELDS} AS f FROM category_lines WHERE line IS NOT NULL),
+r AS (SELECT row_number() OVER () AS rid, {STRIP.format(x='f[4]')} AS raw FROM fl WHERE len(f) = 4),
+src AS (SELECT rid, raw, {JAVA_LOWER.format(x='raw')} AS s0 FROM r),
+{scrub_cte('cl', 'src', 'rid', 's0', '', 'raw')},
+n AS (SELECT raw, {STRIP.format(x='s')} AS norm FROM cl WHERE k = (SELECT count(*) FROM applied))
+SELECT norm, count(DISTINCT raw)::BIGINT AS variants, count(*)::BIGINT AS lines
+FROM n GROUP BY norm HAVING count(DISTINCT raw) >= 2
+"""
+
+DUPLICATE_CATEGORY_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS copies, min(line_id) AS first_line_id, count(DISTINCT file_name)::BIGINT AS files
+FROM category_lines WHERE line IS NOT NULL GROUP BY line HAVING count(*) >= 2
+"""
+
+LABEL_COUNTS_EXPORT_SQL = _KEPT_LABELS_SQL + """
+SELECT label, count(*)::INTEGER AS cnt FROM kept GROUP BY label
+"""

@@ -19,6 +19,7 @@ from katalo.operators.ranking import position_within_groups, top_n_per_group
 from katalo.operators.records import CATEGORY_ARITY, shop_lines, with_fields
 from katalo.functions.text import parse_int
 from katalo.plans import inputs
+from katalo.plans.reference_sql import SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
 
 SHARDS = 3
 
@@ -310,3 +311,84 @@ def label_length_quantiles(lines: DataFrame, patterns: Sequence[str], accuracy:
 def approx_label_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
     return label_length_quantiles(inputs.category_lines(spark, data_dir), decor)
+
+
+# DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
+_SHOP_SQL = SEGMENT_PATTERN + "WITH RECURSIVE " + SHOP_LINES_CTES
+
+SHOP_DOCUMENTS_SQL = _SHOP_SQL + """
+, pieces AS (SELECT shop_id, array_to_string(tokens, ' ') AS piece FROM seg)
+SELECT shop_id, coalesce(string_agg(piece, ' ' ORDER BY piece) FILTER (WHERE piece <> ''), '') AS document
+FROM pieces GROUP BY shop_id
+"""
+
+SHOP_DOCUMENTS_UNSEGMENTED_SQL = _SHOP_SQL + """
+SELECT shop_id, coalesce(string_agg(label, ' ' ORDER BY label) FILTER (WHERE label <> ''), '') AS document
+FROM shop_lines GROUP BY shop_id
+"""
+
+SHOP_DOCUMENT_SHARDS_SQL = _SHOP_SQL + """
+, shops AS (SELECT DISTINCT shop_id FROM shop_lines)
+SELECT shop_id, ((shop_id & 2147483647) % 3)::INTEGER AS shard,
+       row_number() OVER (PARTITION BY (shop_id & 2147483647) % 3 ORDER BY shop_id)::BIGINT AS position
+FROM shops
+"""
+
+SHOP_LABEL_COUNTS_SQL = _SHOP_SQL + """
+SELECT shop_id, label, count(*)::BIGINT AS cnt FROM shop_lines GROUP BY ALL
+"""
+
+TOP_LABELS_PER_SHOP_SQL = _SHOP_SQL + """
+, c AS (SELECT shop_id, label, count(*)::BIGINT AS cnt FROM shop_lines GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY cnt DESC, label) AS rnk FROM c)
+SELECT shop_id, rnk::INTEGER AS rank, label, cnt FROM r WHERE rnk <= 3
+"""
+
+SHOP_PROFILE_SQL = _SHOP_SQL + """
+, dt AS (SELECT shop_id, count(DISTINCT tok)::BIGINT AS n FROM (SELECT shop_id, unnest(tokens) AS tok FROM seg) GROUP BY shop_id),
+b AS (SELECT shop_id, count(*)::BIGINT AS lines, count(DISTINCT category)::BIGINT AS categories,
+             count(DISTINCT label)::BIGINT AS labels, count(*) FILTER (WHERE parent = '0')::BIGINT AS root_lines,
+             sum(len(tokens))::BIGINT AS tokens
+      FROM seg GROUP BY shop_id)
+SELECT b.*, coalesce(dt.n, 0)::BIGINT AS distinct_tokens FROM b LEFT JOIN dt USING (shop_id)
+"""
+
+TOKEN_SHOP_FREQUENCY_SQL = _SHOP_SQL + """
+SELECT tok AS token, count(DISTINCT shop_id)::BIGINT AS shops, count(*)::BIGINT AS occurrences
+FROM (SELECT shop_id, unnest(tokens) AS tok FROM seg) GROUP BY tok
+"""
+
+SHOP_TOKEN_WEIGHTS_SQL = _SHOP_SQL + """
+, t AS (SELECT shop_id, unnest(tokens) AS token FROM seg),
+c AS (SELECT shop_id, token, count(*) AS n FROM t GROUP BY ALL),
+tot AS (SELECT shop_id, sum(n) AS total FROM c GROUP BY shop_id),
+dfq AS (SELECT token, count(*) AS df FROM c GROUP BY token),
+nn AS (SELECT count(*) AS n_shops FROM tot)
+SELECT c.shop_id, c.token, c.n / tot.total AS tf, dfq.df::BIGINT AS df,
+       (c.n / tot.total) * ln(nn.n_shops / dfq.df) AS weight
+FROM c JOIN tot USING (shop_id) JOIN dfq USING (token) CROSS JOIN nn
+"""
+
+CATEGORY_LINE_COUNTERS_SQL = _SHOP_SQL + f"""
+SELECT (SELECT count(*) FROM category_lines)::BIGINT AS lines_read,
+       (SELECT count(*) FROM category_lines WHERE line IS NULL)::BIGINT AS null_lines,
+       (SELECT count(*) FROM fl WHERE len(f) = 4)::BIGINT AS four_field_lines,
+       (SELECT count(*) FROM fl WHERE len(f) = 4 AND NOT coalesce({STRICT_INT.format(x='f[3]')}
+                                                     AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL, false))::BIGINT
+         AS bad_shop_id,
+       (SELECT count(*) FROM shop_lines)::BIGINT AS shop_lines,
+       (SELECT coalesce(sum(len(tokens)), 0) FROM seg)::BIGINT AS segment_tokens
+"""
+
+DICTIONARY_COVERAGE_SQL = _SHOP_SQL + r"""
+, t AS (SELECT unnest(tokens) AS token FROM seg),
+d AS (SELECT DISTINCT word FROM seg_dictionary WHERE word <> ''),
+m AS (SELECT token, token IN (SELECT word FROM d) AS in_dict,
+             len(regexp_extract_all(token, '\p{Han}')) AS han FROM t)
+SELECT count(*)::BIGINT AS tokens, count(*) FILTER (WHERE in_dict)::BIGINT AS dict_tokens,
+       coalesce(sum(han), 0)::BIGINT AS han_chars,
+       coalesce(sum(han) FILTER (WHERE in_dict), 0)::BIGINT AS dict_han_chars,
+       count(*) FILTER (WHERE NOT in_dict AND length(token) = 1 AND han = 1)::BIGINT AS single_han_tokens,
+       CASE WHEN sum(han) > 0 THEN coalesce(sum(han) FILTER (WHERE in_dict), 0) / sum(han) END AS coverage
+FROM m
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from katalo.plans import inputs
+from katalo.plans.reference_sql import CATEGORY_FIELDS, STRIP
 from katalo.plans.labels import label_counts
 
 
@@ -53,3 +54,23 @@ def label_totals(tallies: DataFrame, lines: DataFrame) -> DataFrame:
 
 def label_totals_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_totals(inputs.label_tallies(spark, data_dir), inputs.category_lines(spark, data_dir))
+
+
+# DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
+RANKED_LABEL_TALLIES_SQL = """
+SELECT cnt::BIGINT AS cnt, label FROM label_tallies ORDER BY cnt, label
+"""
+
+MERGED_LABEL_TALLIES_SQL = """
+SELECT sum(cnt)::BIGINT AS cnt, label, count(DISTINCT tally_file)::BIGINT AS files
+FROM label_tallies GROUP BY label ORDER BY cnt, label
+"""
+
+LABEL_TOTALS_UPSERT_SQL = f"""
+WITH e AS (SELECT label, sum(cnt)::BIGINT AS earlier FROM label_tallies GROUP BY label),
+fl AS (SELECT {CATEGORY_FIELDS} AS f FROM category_lines WHERE line IS NOT NULL),
+fr AS (SELECT {STRIP.format(x='f[4]')} AS label, count(*)::BIGINT AS fresh FROM fl WHERE len(f) = 4 GROUP BY 1)
+SELECT label, coalesce(earlier, 0)::BIGINT AS earlier, coalesce(fresh, 0)::BIGINT AS fresh,
+       (coalesce(earlier, 0) + coalesce(fresh, 0))::BIGINT AS total
+FROM e FULL OUTER JOIN fr USING (label)
+"""
