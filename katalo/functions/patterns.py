@@ -51,20 +51,23 @@ def load_skip_list(patterns: DataFrame, list_name: str) -> list[str]:
     Blank rows are skipped and a repeated pattern applies once, at its first
     line. A list holding any invalid pattern is refused.
     """
+    # One small scan of a bounded side input; the same rules as check_skip_lists.
     rows = (
-        check_skip_lists(patterns.where(F.col("list_name") == list_name))
-        .join(patterns.select("pattern_id", "pattern"), "pattern_id")
-        .where(F.col("status").isin(APPLIED, INVALID))
-        .select("status", "apply_order", "pattern", "line_no")
+        patterns.where((F.col("list_name") == list_name) & (F.col("pattern") != ""))
+        .select("line_no", "pattern", is_java_regex(F.col("pattern")).alias("valid"))
         .limit(MAX_PATTERNS + 1)
         .collect()
     )
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"skip list {list_name!r} has more than {MAX_PATTERNS} patterns")
-    bad = sorted((r["line_no"], r["pattern"]) for r in rows if r["status"] == INVALID)
+    bad = sorted((r["line_no"], r["pattern"]) for r in rows if not r["valid"])
     if bad:
         raise ValueError(f"skip list {list_name!r} holds invalid regular expressions at lines {bad}")
-    return [r["pattern"] for r in sorted(rows, key=lambda r: r["apply_order"])]
+    applied: list[str] = []
+    for r in sorted(rows, key=lambda r: r["line_no"]):
+        if r["pattern"] not in applied:
+            applied.append(r["pattern"])
+    return applied
 
 
 def skip_list_from_text(lines: DataFrame, list_name: str) -> DataFrame:

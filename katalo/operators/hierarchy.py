@@ -22,6 +22,9 @@ def depth_to_root(nodes: DataFrame, edges: DataFrame, max_levels: int = MAX_LEVE
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    # Both inputs are read once per level: materialize them so no level re-derives them.
+    nodes = nodes.checkpoint()
+    edges = edges.repartition("parent").checkpoint()
     has_parent = edges.select(F.col("child").alias("node")).distinct()
     roots = nodes.join(has_parent, "node", "left_anti").select(
         "node", F.lit(0).alias("depth"), F.col("node").alias("root_id")

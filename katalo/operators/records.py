@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from katalo.operators.project import evaluate_once
 from katalo.functions.text import (
     RECORD_SEP,
     TAB,
@@ -21,8 +22,8 @@ COMMODITY_PATH_FIELDS = (60, 61, 62, 63, 64)
 
 
 def with_fields(df: DataFrame, col: str = "line", sep: str = TAB, out: str = "fields") -> DataFrame:
-    """Add ``out``: ``col`` split on ``sep`` with trailing empty fields dropped."""
-    return df.withColumn(out, split_fields(col, sep))
+    """Add ``out``: ``col`` split on ``sep`` with trailing empty fields dropped (computed once per row)."""
+    return evaluate_once(df, **{out: split_fields(col, sep)})
 
 
 def four_field_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -44,10 +45,8 @@ def category_parse(lines: DataFrame) -> DataFrame:
     'bad_category_id', 'bad_parent_id' (64-bit), 'bad_shop_id' (32-bit).
     ``reason`` is NULL for a valid line.
     """
-    fields = split_fields("line")
-    parsed = lines.select(
-        "line_id", "file_name", "line_no", "arrived_at", "line",
-        fields.alias("fields"),
+    parsed = with_fields(
+        lines.select("line_id", "file_name", "line_no", "arrived_at", "line"), "line"
     ).select(
         "*",
         parse_int(field("fields", 0), "bigint").alias("category_id"),
@@ -102,9 +101,7 @@ def commodity_parse(dump: DataFrame) -> DataFrame:
     Checks, in order: 'null_value', 'bad_id' (field 0 not a 64-bit integer),
     'too_short' (fewer than 65 fields once trailing empty fields are dropped).
     """
-    parsed = dump.select(
-        "rec_key", "value", split_fields("value", RECORD_SEP).alias("fields")
-    ).select(
+    parsed = with_fields(dump.select("rec_key", "value"), "value", RECORD_SEP).select(
         "*",
         F.size("fields").alias("n_fields"),
         parse_int(field("fields", COMMODITY_ID_FIELD), "bigint").alias("commodity_id"),

@@ -47,11 +47,6 @@ def commodity_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return commodity_paths(inputs.commodity_dump(spark, data_dir))
 
 
-def commodity_paths_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default, strict mode: any bad record fails the job."""
-    return commodity_paths(inputs.commodity_dump(spark, data_dir), on_error="fail")
-
-
 def path_frequency(records: DataFrame) -> DataFrame:
     per_id = records.groupBy("path", "commodity_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_id.groupBy("path").agg(

@@ -37,8 +37,12 @@ def label_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, LABEL_TALLIES)
 
 
+def seg_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, SEG_DICTIONARY, spread=False)
+
+
 def skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, SKIP_PATTERNS)
+    return load(spark, data_dir, SKIP_PATTERNS, spread=False)
 
 
 def skip_list(spark: SparkSession, data_dir: str, list_name: str) -> list[str]:
@@ -47,4 +51,4 @@ def skip_list(spark: SparkSession, data_dir: str, list_name: str) -> list[str]:
 
 
 def segmenter(spark: SparkSession, data_dir: str) -> Segmenter:
-    return Segmenter.from_table(spark, load(spark, data_dir, SEG_DICTIONARY))
+    return Segmenter.from_table(spark, load(spark, data_dir, SEG_DICTIONARY, spread=False))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from katalo.functions.text import dump_day, fold_case, scrub, split_fields, trim_controls
 from katalo.operators.aggregate import count_by
+from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import top_n
 from katalo.operators.records import CATEGORY_ARITY, four_field_lines, raw_label
 from katalo.plans import inputs
@@ -29,12 +30,11 @@ def labelled_lines(lines: DataFrame, case_sensitive: bool = True,
     Scrubbing before the split means a deleted tab or an emptied last field
     changes which lines survive.
     """
-    cleaned = lines.where(F.col("line").isNotNull()).withColumn(
-        "line", scrub(fold_case("line", case_sensitive), patterns, "")
-    )
-    fields = split_fields("line")
+    cleaned = scrub(fold_case("line", case_sensitive), patterns, "")
+    present = lines.where(F.col("line").isNotNull())
     return (
-        cleaned.withColumn("fields", fields)
+        evaluate_once(evaluate_once(present, _clean=cleaned), fields=split_fields("_clean"))
+        .drop("_clean")
         .where(F.size("fields") == CATEGORY_ARITY)
         .withColumn("label", raw_label())
     )

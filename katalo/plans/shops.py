@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from katalo.functions.segment import HAN, Segmenter
 from katalo.functions.text import code_points, field, join_tokens, scrub, trim_controls
 from katalo.operators.aggregate import concat_sorted_by_key, count_by
+from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import position_within_groups, top_n_per_group
 from katalo.operators.records import CATEGORY_ARITY, shop_lines, with_fields
 from katalo.functions.text import parse_int
@@ -31,18 +32,19 @@ def cleaned_label(fields: str = "fields", patterns: Sequence[str] = ()):
 
 def cleaned_shop_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Accepted shop lines with ``shop_id``, ``category`` and ``parent`` texts and cleaned ``label``."""
-    return shop_lines(lines).select(
+    accepted = shop_lines(lines).select(
         "line_id",
         "shop_id",
         field("fields", 0).alias("category"),
         field("fields", 1).alias("parent"),
-        cleaned_label("fields", patterns).alias("label"),
+        "fields",
     )
+    return evaluate_once(accepted, label=cleaned_label("fields", patterns)).drop("fields")
 
 
 def segmented_shop_lines(lines: DataFrame, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
     """Cleaned shop lines with ``tokens``, the segmented label."""
-    return cleaned_shop_lines(lines, patterns).withColumn("tokens", seg("label"))
+    return evaluate_once(cleaned_shop_lines(lines, patterns), tokens=seg("label"))
 
 
 def shop_documents(lines: DataFrame, patterns: Sequence[str], seg: Segmenter | None) -> DataFrame:
@@ -235,11 +237,9 @@ def dictionary_coverage(tokens: DataFrame, dictionary_words: DataFrame) -> DataF
 
 
 def dictionary_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from katalo.sources.tables import SEG_DICTIONARY, load
-
     decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
     toks = shop_tokens(inputs.category_lines(spark, data_dir), decor, inputs.segmenter(spark, data_dir))
-    words = load(spark, data_dir, SEG_DICTIONARY).where(F.col("word") != "")
+    words = inputs.seg_dictionary(spark, data_dir).where(F.col("word") != "")
     return dictionary_coverage(toks, words)
 
 
@@ -272,11 +272,9 @@ def gap_candidates(seg_lines: DataFrame, dictionary_words: DataFrame) -> DataFra
 
 
 def dictionary_gap_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from katalo.sources.tables import SEG_DICTIONARY, load
-
     decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
     seg_lines = segmented_shop_lines(inputs.category_lines(spark, data_dir), decor, inputs.segmenter(spark, data_dir))
-    words = load(spark, data_dir, SEG_DICTIONARY).where(F.col("word") != "")
+    words = inputs.seg_dictionary(spark, data_dir).where(F.col("word") != "")
     return gap_candidates(seg_lines, words)
 
 

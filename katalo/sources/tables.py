@@ -18,6 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def load(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan.
+
+    With ``spread``, a table read as fewer splits than the cluster has cores
+    (one small file, one row group) is redistributed round-robin so the
+    per-row text work that follows uses every core. Large inputs already have
+    many splits and are left as they are, so they pay no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
