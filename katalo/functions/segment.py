@@ -18,15 +18,22 @@ per executor as a broadcast variable.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 HAN = r"\p{IsHan}"
 NON_HAN_RUN = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
 PLAIN_SEGMENTS = f"{HAN}|{NON_HAN_RUN}"
 
+# The functions below run in Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Above this many words the regex path gives way to the broadcast pandas path.
 REGEX_DICTIONARY_LIMIT = 50_000
 # A dictionary is a side input; refuse anything larger than this outright.

@@ -17,6 +17,7 @@ from katalo.functions.text import code_points, field, join_tokens, scrub, trim_c
 from katalo.operators.aggregate import concat_sorted_by_key, count_by
 from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import position_within_groups, top_n_per_group
+from katalo.operators.similarity import top_k_cosine
 from katalo.operators.records import CATEGORY_ARITY, shop_lines, with_fields
 from katalo.functions.text import parse_int
 from katalo.plans import inputs
@@ -172,6 +173,20 @@ def shop_token_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_weights(toks)
 
 
+def similar_shops(weights: DataFrame, k: int = 5) -> DataFrame:
+    """For every shop, the k other shops with the most similar token-weight vectors (cosine)."""
+    out = top_k_cosine(weights, "shop_id", "token", "weight", k)
+    return out.select(
+        F.col("shop_id").cast("int"), "rank", F.col("other_shop_id").cast("int"), "similarity"
+    )
+
+
+def similar_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
+    toks = shop_tokens(inputs.category_lines(spark, data_dir), decor, inputs.segmenter(spark, data_dir))
+    return similar_shops(token_weights(toks))
+
+
 def line_counters(lines: DataFrame, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
     """Totals over all category lines: read, null, four-field, bad shop id, accepted, tokens."""
     parsed = with_fields(lines.select("line"), "line")
