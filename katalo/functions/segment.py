@@ -129,7 +129,7 @@ class Segmenter:
 
 
 def segment_python(text: str, words: set[str], max_len: int, classify) -> list[str]:
-    """Reference forward maximum matching in Python (used by the broadcast path)."""
+    """Forward maximum matching in plain Python (used by the broadcast path)."""
     out = []
     i, n = 0, len(text)
     while i < n:

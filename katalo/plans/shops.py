@@ -55,7 +55,11 @@ def shop_documents(lines: DataFrame, patterns: Sequence[str], seg: Segmenter | N
     itself when ``seg`` is None. Empty pieces are skipped; a shop with only
     empty pieces gets ''.
     """
-    cleaned = cleaned_shop_lines(lines, patterns)
+    return documents_from_cleaned(cleaned_shop_lines(lines, patterns), seg)
+
+
+def documents_from_cleaned(cleaned: DataFrame, seg: Segmenter | None) -> DataFrame:
+    """Shop documents from accepted lines that already carry ``shop_id`` and cleaned ``label``."""
     piece = join_tokens(seg("label")) if seg is not None else F.col("label")
     return concat_sorted_by_key(cleaned.select("shop_id", piece.alias("piece")), "shop_id", "piece", "document")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,12 +48,19 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own (all its
+    executors share the machine); on a cluster the setting is required.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not current:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs that cut lineage or keep state need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; jobs that cut lineage or keep state need a shared folder"
+            )
+        current = tempfile.mkdtemp(prefix="katalo-checkpoint-")
+        spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 

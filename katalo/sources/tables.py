@@ -13,6 +13,9 @@ LABEL_TALLIES = "label_tallies"
 SKIP_PATTERNS = "skip_patterns"
 SEG_DICTIONARY = "seg_dictionary"
 
+# A table read as at most this many splits is small enough to redistribute cheaply.
+SMALL_SPLITS = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -21,14 +24,15 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan.
 
-    With ``spread``, a table read as fewer splits than the cluster has cores
-    (one small file, one row group) is redistributed round-robin so the
-    per-row text work that follows uses every core. Large inputs already have
-    many splits and are left as they are, so they pay no extra shuffle.
+    With ``spread``, a table read as only a few splits (one small file, one
+    row group) is redistributed round-robin so the per-row text work that
+    follows uses every core; the extra shuffle moves at most ``SMALL_SPLITS``
+    splits. Larger inputs already have many splits and are left as they are.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        splits = df.rdd.getNumPartitions()
+        if splits <= SMALL_SPLITS and splits < cores:
             df = df.repartition(cores)
     return df
