@@ -18,21 +18,35 @@ from katalo.operators.aggregate import concat_sorted_by_key, count_by
 from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import position_within_groups, top_n_per_group
 from katalo.operators.similarity import top_k_cosine
-from katalo.operators.records import CATEGORY_ARITY, shop_lines, with_fields
-from katalo.functions.text import parse_int
+from katalo.functions.text import fold_case, parse_int
+from katalo.operators.records import CATEGORY_ARITY, four_field_lines, shop_lines, with_fields
 from katalo.plans import inputs
 from katalo.plans.reference_sql import SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
 
 SHARDS = 3
 
 
-def cleaned_label(fields: str = "fields", patterns: Sequence[str] = ()):
-    """Field 4 lowercased, stripped at both ends, each pattern match replaced by one space."""
-    return scrub(trim_controls(F.lower(field(fields, 3))), patterns, " ")
+def cleaned_label(fields: str = "fields", patterns: Sequence[str] = (), case_sensitive: bool = False):
+    """Field 4 lowercased (unless ``case_sensitive``), stripped at both ends, each pattern match -> one space."""
+    return scrub(trim_controls(fold_case(field(fields, 3), case_sensitive)), patterns, " ")
 
 
-def cleaned_shop_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """Accepted shop lines with ``shop_id``, ``category`` and ``parent`` texts and cleaned ``label``."""
+def cleaned_shop_lines(lines: DataFrame, patterns: Sequence[str], case_sensitive: bool = False,
+                       on_error: str = "drop") -> DataFrame:
+    """Accepted shop lines with ``shop_id``, ``category`` and ``parent`` texts and cleaned ``label``.
+
+    ``on_error='drop'`` sets lines with a bad shop id aside (see
+    :func:`katalo.operators.records.shop_line_rejects`); ``'fail'`` stops the
+    job at the first one.
+    """
+    if on_error == "fail":
+        four = four_field_lines(lines)
+        bad = parse_int(field("fields", 2), "int").isNull()
+        lines = four.where(
+            F.when(bad, F.raise_error(F.concat(F.lit("invalid shop id in line: "), F.col("line")))).isNull()
+        ).drop("fields")
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     accepted = shop_lines(lines).select(
         "line_id",
         "shop_id",
@@ -40,7 +54,7 @@ def cleaned_shop_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
         field("fields", 1).alias("parent"),
         "fields",
     )
-    return evaluate_once(accepted, label=cleaned_label("fields", patterns)).drop("fields")
+    return evaluate_once(accepted, label=cleaned_label("fields", patterns, case_sensitive)).drop("fields")
 
 
 def segmented_shop_lines(lines: DataFrame, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
@@ -48,14 +62,15 @@ def segmented_shop_lines(lines: DataFrame, patterns: Sequence[str], seg: Segment
     return evaluate_once(cleaned_shop_lines(lines, patterns), tokens=seg("label"))
 
 
-def shop_documents(lines: DataFrame, patterns: Sequence[str], seg: Segmenter | None) -> DataFrame:
+def shop_documents(lines: DataFrame, patterns: Sequence[str], seg: Segmenter | None,
+                   case_sensitive: bool = False, on_error: str = "drop") -> DataFrame:
     """One document per shop: its lines' pieces sorted by bytes, joined by spaces, repeats kept.
 
     A piece is the segmented label joined by spaces, or the cleaned label
     itself when ``seg`` is None. Empty pieces are skipped; a shop with only
     empty pieces gets ''.
     """
-    return documents_from_cleaned(cleaned_shop_lines(lines, patterns), seg)
+    return documents_from_cleaned(cleaned_shop_lines(lines, patterns, case_sensitive, on_error), seg)
 
 
 def documents_from_cleaned(cleaned: DataFrame, seg: Segmenter | None) -> DataFrame:

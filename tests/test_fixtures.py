@@ -92,6 +92,16 @@ def test_shop_documents_without_dictionary(spark):
     assert got[11] == "tea cups 红 色 雨 伞 红 色 雨 伞"
 
 
+def test_shop_documents_strict_mode_stops_at_bad_shop_id(spark):
+    with pytest.raises(Exception, match="invalid shop id"):
+        shops.shop_documents(category_df(spark), PATTERNS, None, on_error="fail").collect()
+
+
+def test_shop_documents_case_sensitive(spark):
+    got = dict(pairs(shops.shop_documents(category_df(spark), [], None, case_sensitive=True), "shop_id", "document"))
+    assert got[10] == "Tea Cups tea cups"
+
+
 def test_shop_shards(spark):
     from katalo.operators.records import shop_lines
 
