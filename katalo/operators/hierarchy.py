@@ -17,8 +17,8 @@ def depth_to_root(nodes: DataFrame, edges: DataFrame, max_levels: int = MAX_LEVE
     k+1 holds the unassigned children of level-k nodes, each taking the
     smallest ``root_id`` among those parents; nodes that reach no root (only
     cycles) keep NULL. Each level is one join of the new frontier with the
-    edges; the assigned set is checkpointed to the shared folder every level
-    so the lineage stays one level deep.
+    edges (pre-partitioned by parent); every level is checkpointed to the
+    shared folder, so the assigned set is a union of materialized levels.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -43,7 +43,8 @@ def depth_to_root(nodes: DataFrame, edges: DataFrame, max_levels: int = MAX_LEVE
         ).checkpoint()
         if reached.isEmpty():
             break
-        assigned = assigned.union(reached).checkpoint()
+        # A union of checkpointed levels: its lineage is one level deep whatever the depth.
+        assigned = assigned.union(reached)
         frontier = reached
     parents = edges.groupBy(F.col("child").alias("node")).agg(F.count(F.lit(1)).alias("parents"))
     return (
