@@ -19,9 +19,9 @@ from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import position_within_groups, top_n_per_group
 from katalo.operators.similarity import top_k_cosine
 from katalo.functions.text import fold_case, parse_int
-from katalo.operators.records import CATEGORY_ARITY, four_field_lines, shop_lines, with_fields
+from katalo.operators.records import CATEGORY_ARITY, four_field_lines, shop_line_rejects, shop_lines, with_fields
 from katalo.plans import inputs
-from katalo.plans.reference_sql import SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
+from katalo.plans.reference_sql import CATEGORY_FIELDS, SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
 
 SHARDS = 3
 
@@ -89,6 +89,11 @@ def shop_documents_unsegmented_job(spark: SparkSession, data_dir: str) -> DataFr
     return shop_documents(inputs.category_lines(spark, data_dir), decor, None)
 
 
+def shop_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-field lines the shop jobs set aside because field 3 is not a valid 32-bit shop id."""
+    return shop_line_rejects(inputs.category_lines(spark, data_dir))
+
+
 def shard_of(shop_id, shards: int = SHARDS):
     """The output file of a shop: (id AND 0x7fffffff) mod shards, on the 32-bit value."""
     return (F.col(shop_id).cast("int").bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(shards)).cast("int")
@@ -359,6 +364,12 @@ SELECT shop_id, coalesce(string_agg(label, ' ' ORDER BY label) FILTER (WHERE lab
 FROM shop_lines GROUP BY shop_id
 """
 
+SHOP_LINE_REJECTS_SQL = f"""
+WITH fl AS (SELECT line_id, file_name, line_no, line, {CATEGORY_FIELDS} AS f FROM category_lines WHERE line IS NOT NULL)
+SELECT line_id, file_name, line_no, 'bad_shop_id' AS reason, line FROM fl
+WHERE len(f) = 4 AND NOT coalesce({STRICT_INT.format(x='f[3]')} AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL, false)
+"""
+
 SHOP_DOCUMENT_SHARDS_SQL = _SHOP_SQL + """
 , shops AS (SELECT DISTINCT shop_id FROM shop_lines)
 SELECT shop_id, ((shop_id & 2147483647) % 3)::INTEGER AS shard,
