@@ -19,12 +19,16 @@ def concat_sorted_by_key(df: DataFrame, key: str, value: str, out: str) -> DataF
     when the text is built. A key whose values are all empty gives ''.
     """
     pieces = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    return concat_counted(pieces, key, value, "_n", out)
+    return _assemble(pieces, key, value, out)
 
 
 def concat_counted(pieces: DataFrame, key: str, value: str, count: str, out: str) -> DataFrame:
     """As :func:`concat_sorted_by_key`, from rows already counted per (key, value)."""
-    pieces = pieces.groupBy(key, value).agg(F.sum(count).alias("_n"))
+    return _assemble(pieces.groupBy(key, value).agg(F.sum(count).alias("_n")), key, value, out)
+
+
+def _assemble(pieces: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Build the text from unique (key, value, _n) rows."""
     grouped = pieces.groupBy(key).agg(
         F.collect_list(
             F.when(F.col(value) != "", F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))
