@@ -50,3 +50,15 @@ def test_sequence_file_refuses_wide_counts(spark):
     df = spark.createDataFrame([("big", 2147483648)], "label string, cnt bigint")
     with pytest.raises(Exception, match="does not fit 32 bits"):
         sinks.write_sequence_file(df, fresh("seq-wide"), "label", "cnt")
+
+
+def test_skip_list_from_a_pattern_file(spark):
+    from katalo.functions.patterns import load_skip_list, skip_list_from_text
+    from katalo.sources.text import read_lines_numbered
+
+    path = fresh("patterns.txt")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("[★【】/ ]+\r\n&[a-z]+;\r\n\r\n[-.*=]{2,}\r\n&[a-z]+;\r\n")
+    rows = skip_list_from_text(read_lines_numbered(spark, path), "decor")
+    assert load_skip_list(rows, "decor") == ["[★【】/ ]+", "&[a-z]+;", "[-.*=]{2,}"]
