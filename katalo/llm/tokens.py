@@ -192,7 +192,7 @@ class Coder:
 
     def decode(self, n_ids: int, states: bytes, places: list[int], checksums: list[int], code: bytes, checkpoint: int = 0,
                stretches: int | None = None) -> np.ndarray:
-        """Ids from a checkpoint on, all to the end or those of some stretches; a wrong checksum raises an error."""
+        """Ids from a checkpoint on, all to the end or those of some stretches; damage raises an error."""
         words = np.frombuffer(code, dtype=np.uint32)
         all_states = np.frombuffer(states, dtype=np.uint64).reshape(-1, LANES)
         stretch, out = LANES * CHECKPOINT_STEPS, []
@@ -210,8 +210,9 @@ class Coder:
                 state[empty] = (state[empty] << _WORD) | words[place : place + len(empty)]
                 place += len(empty)
             ids = grid.reshape(-1)[:size]
-            if checksum(ids) != checksums[c]:
-                raise ValueError(f"damaged block: checksum of stretch {c} differs")
+            after = all_states[c + 1] if c + 1 < len(places) else _LOW
+            if checksum(ids) != checksums[c] or (state != after).any():
+                raise ValueError(f"damaged block: stretch {c} does not match its checksum or end state")
             out.append(ids)
         return np.concatenate(out)
 
