@@ -174,9 +174,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     members = stored(_classes(documents, n), "classes")
     counts = count_table(documents, lambda batch: (own for _, own in _sets(batch, n)), SKETCH_BITS)
     prefixes = stored(_prefixes(documents, n, similarity, counts), "prefixes")
-    common = (prefixes.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-              .where("low < high").select("shingle"))
-    shared = stored(prefixes.join(common, "shingle").distinct(), "shared-prefixes")
+    common = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = stored(prefixes.join(common, "shingle").distinct(), "repeated-prefixes")
+    alone = shared.groupBy("shingle").count().where("count = 1").select("shingle")  # one class, seen by several tasks
+    shared = stored(shared.join(alone, "shingle", "left_anti"), "shared-prefixes")
 
     classes = stored(members.where("size > 0 and doc_id is not null").groupBy("class")
                      .agg(F.min_by(F.struct("doc_id", "size", "parts"), "doc_id").alias("m")).select("class", "m.*"),
