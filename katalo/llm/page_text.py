@@ -88,7 +88,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     return found
 
 
-def _host(url: str) -> str:
+def host_of(url: str) -> str:
     return re.sub(r"^[a-z][a-z0-9+.-]*://(?:[^/@]*@)?|[/?#].*$|:\d+(?=$|[/?#])", "", url.strip().lower(), flags=re.S)
 
 
@@ -104,7 +104,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
                 found = blocks(page or "")
                 main = any(inside for _, inside, _ in found)
                 count = Counter(path for path, _, _ in found)
-                hosts.append(_host(url or ""))
+                hosts.append(host_of(url or ""))
                 marked.append(main)
                 texts.append([{"branch": number(path), "text": text} for path, inside, text in found if inside or not main])
                 nodes.append([{"branch": number(path), "content": number(text), "blocks": count[path]} for path, _, text in found])

@@ -45,8 +45,8 @@ NOT_SPACE = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 LETTERS_AND_DIGITS = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 """Bytes of words made of ASCII letters, ASCII digits and everything outside ASCII."""
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -126,7 +126,7 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
 def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, lower: bool) -> Words:
     """Words of texts as maximal runs of the bytes that ``letters`` marks; ``lower`` folds A-Z."""
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = letters[data]
     opens = inside[1:-1] & ~inside[:-2]
