@@ -211,6 +211,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The document with the smallest id of every group of near duplicates, with all its columns.
+
+    Rows without an id stay. Of rows that repeat an id and text, one stays.
+    """
+    found = stored(near_duplicates(documents), "near-duplicates")
+    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all of ``documents``."""
     return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))

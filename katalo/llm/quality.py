@@ -170,14 +170,15 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.reshape(-1)))
 
 
-def train(scored: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AdditiveModel:
-    """Fit a model to ``labels`` (``doc_id``, ``quality``) of documents that are not held out.
+def training_labels(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``rows`` labels of documents that are not held out; those other than 0 and 1 are ignored."""
+    return (labels.where(F.col("quality").isin(0, 1) & ~_held_out()).select("doc_id", F.col("quality").cast("double").alias("quality"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
 
-    ``scored`` has ``doc_id`` and ``features``. Labels other than 0 and 1 are ignored.
-    """
-    known = (labels.where(F.col("quality").isin(0, 1) & ~_held_out()).select("doc_id", F.col("quality").cast("double").alias("quality"))
-             .join(scored, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-             .select("quality", "features").collect())
+
+def train(found: DataFrame, labels: DataFrame) -> AdditiveModel:
+    """Fit a model to ``labels``, a bounded table, of the documents in ``found`` (``doc_id``, ``features``)."""
+    known = found.join(F.broadcast(labels), "doc_id").select("quality", "features").collect()
     return AdditiveModel.fit(np.array([r.features for r in known]).reshape(-1, len(FEATURES)), np.array([r.quality for r in known]))
 
 
@@ -191,7 +192,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     are one half.
     """
     found = stored(_with_features(documents), "quality-features")
-    model = train(found, labels)
+    model = train(found, training_labels(labels))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,9 +205,9 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score ``LEAST_SCORE`` or more, with all their columns, in one pass without a shuffle."""
-    known = labels.where("quality is not null").select("doc_id").distinct()
-    model = train(_with_features(documents.select("doc_id", "text").join(known, "doc_id", "left_semi")), labels)
+    """The documents that score ``LEAST_SCORE`` or more, with all their columns, without shuffling a text."""
+    known = stored(training_labels(labels), "training-labels")
+    model = train(_with_features(documents.join(F.broadcast(known), "doc_id", "left_semi")), known)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
