@@ -18,15 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from katalo.llm.storage import stored
 from katalo.llm.wordarrays import NOT_SPACE, Words, find_words, mix, slices
 from katalo.sources.tables import table_path
 
 WINDOW = 13
 ROUNDS = 5
-SLICE = 1 << 22
+SLICE = 1 << 21
 PART_BYTES = 1 << 24
 """Windows of about this much text are compared at a time, and documents of an eighth of it rewritten."""
 
@@ -136,10 +136,9 @@ def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int
     """Windows that also start in a document with a smaller id: ``group`` of documents, packed ``keys`` and ``docs``.
 
     Of equal windows in one slice of a task only the smallest document's goes
-    on, so however common a passage is, few of its copies meet.
+    on, so however common a passage is, few of its copies meet. Those already
+    found there only pass through the comparison.
     """
-    both = pa.schema([("part", pa.int64()), ("group", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary())])
-
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -149,18 +148,18 @@ def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int
                 docs = ids[low + np.searchsorted(words.first, starts, side="right") - 1].astype(np.int64)
                 keys, docs, later = _later(keys, docs)
                 part = ((keys[~later] >> np.uint64(36)) * np.uint64(parts) >> np.uint64(28)).astype(np.int64)
-                for table, other in ((_cut("part", part, keys[~later], docs[~later]), "group"), (_by_group(keys[later], docs[later], groups), "part")):
-                    table = table.append_column(other, pa.nulls(len(table), pa.int64())).select(both.names)
-                    yield from table.combine_chunks().to_batches()
+                yield from _cut("part", part, keys[~later], docs[~later]).append_column("group", pa.nulls(len(np.unique(part)), pa.int64())).to_batches()
+                known = _by_group(keys[later], docs[later], groups)
+                yield from known.add_column(0, "part", pa.array(known["group"].to_numpy() % parts)).select(["part", "keys", "docs", "group"]).to_batches()
 
     def compare(table: pa.Table) -> pa.Table:
-        keys, docs, later = _later(_unpacked(table["keys"], np.uint64), _unpacked(table["docs"], np.int64))
-        return _by_group(keys[later], docs[later], groups)
+        known = table["group"].is_valid()
+        new = table.filter(pc.invert(known))
+        keys, docs, later = _later(_unpacked(new["keys"], np.uint64), _unpacked(new["docs"], np.int64))
+        return pa.concat_tables([table.filter(known).select(["group", "keys", "docs"]), _by_group(keys[later], docs[later], groups)])
 
-    filed = stored(documents.mapInArrow(file, "part long, group long, keys binary, docs binary"), "windows")
-    found = (filed.where("part is not null").select("part", "keys", "docs").groupBy("part")
-             .applyInArrow(compare, "group long, keys binary, docs binary"))
-    return filed.where("group is not null").select("group", "keys", "docs").unionByName(found)
+    return (documents.mapInArrow(file, "part long, keys binary, docs binary, group long").groupBy("part")
+            .applyInArrow(compare, "group long, keys binary, docs binary"))
 
 
 def _kept(words: Words, removed: np.ndarray, texts: int) -> list[bytes]:
