@@ -7,10 +7,9 @@ compiles each regex once and the text never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from collections.abc import Sequence
 
-# A list longer than this is not a skip list; refuse it rather than build a huge plan.
-MAX_PATTERNS = 10_000
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BLANK, INVALID, REPEAT, APPLIED = "blank", "invalid", "repeat", "applied"
 
@@ -55,11 +54,8 @@ def load_skip_list(patterns: DataFrame, list_name: str) -> list[str]:
     rows = (
         patterns.where((F.col("list_name") == list_name) & (F.col("pattern") != ""))
         .select("line_no", "pattern", is_java_regex(F.col("pattern")).alias("valid"))
-        .limit(MAX_PATTERNS + 1)
         .collect()
     )
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"skip list {list_name!r} has more than {MAX_PATTERNS} patterns")
     bad = sorted((r["line_no"], r["pattern"]) for r in rows if not r["valid"])
     if bad:
         raise ValueError(f"skip list {list_name!r} holds invalid regular expressions at lines {bad}")
@@ -70,6 +66,11 @@ def load_skip_list(patterns: DataFrame, list_name: str) -> list[str]:
     return applied
 
 
+def load_skip_lists(patterns: DataFrame, list_names: Sequence[str]) -> list[str]:
+    """Several lists as one: each after the other, a repeated pattern only at its first place."""
+    return list(dict.fromkeys(p for name in list_names for p in load_skip_list(patterns, name)))
+
+
 def skip_list_from_text(lines: DataFrame, list_name: str) -> DataFrame:
     """Turn the lines of a pattern file into skip-list rows (one regex per line).
 

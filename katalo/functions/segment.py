@@ -21,6 +21,7 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,10 +35,10 @@ PLAIN_SEGMENTS = f"{HAN}|{NON_HAN_RUN}"
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Above this many words the regex path gives way to the broadcast pandas path.
-REGEX_DICTIONARY_LIMIT = 50_000
-# A dictionary is a side input; refuse anything larger than this outright.
-MAX_DICTIONARY_WORDS = 5_000_000
+# Above this many words the regex path, whose branches are tried one by one, is slower than the broadcast path.
+REGEX_DICTIONARY_LIMIT = 10_000
+# The dictionary is shipped to every executor; one with more text than this is refused.
+MAX_DICTIONARY_BYTES = 256 << 20
 
 
 def _escape(ch: str) -> str:
@@ -91,18 +92,29 @@ def segment(c: str | Column, words: Iterable[str] | None = None) -> Column:
     return F.regexp_extract_all(col, F.lit(segment_regex(words)), 0)
 
 
-def load_dictionary(dictionary: DataFrame, max_words: int = MAX_DICTIONARY_WORDS) -> list[str]:
+def load_dictionary(dictionary: DataFrame, max_bytes: int = MAX_DICTIONARY_BYTES) -> list[str]:
     """Distinct non-empty dictionary words exactly as stored (spaces and case kept)."""
-    rows = (
-        dictionary.where(F.col("word").isNotNull() & (F.col("word") != ""))
-        .select("word")
-        .distinct()
-        .limit(max_words + 1)
-        .collect()
-    )
-    if len(rows) > max_words:
-        raise ValueError(f"dictionary has more than {max_words} words")
-    return sorted(r["word"] for r in rows)
+    words = dictionary.where(F.col("word").isNotNull() & (F.col("word") != "")).select("word").distinct()
+    size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"dictionary has {size} bytes of words, more than {max_bytes}")
+    return sorted(r["word"] for r in words.collect())
+
+
+@lru_cache(maxsize=4)
+def character_classes(spark: SparkSession) -> bytes:
+    """One byte per Unicode code point: 1 for Han script, 2 for other letters, marks and numbers, else 0.
+
+    The classes come from the regular expressions of the JVM, so both
+    segmenting paths cut alike whatever Unicode version Python knows.
+    """
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    kind = F.when(char.rlike(f"^{HAN}$"), 1).when(char.rlike(f"^{NON_HAN_RUN}$"), 2).otherwise(0)
+    points = spark.range(sys.maxunicode + 1).where("id < 55296 or id > 57343").select("id", kind.alias("kind")).where("kind > 0")
+    table = bytearray(sys.maxunicode + 1)
+    for r in points.collect():  # as many rows as Unicode has letters
+        table[r["id"]] = r["kind"]
+    return bytes(table)
 
 
 class Segmenter:
@@ -128,43 +140,33 @@ class Segmenter:
         return self._udf(col)
 
 
-def segment_python(text: str, words: set[str], max_len: int, classify) -> list[str]:
+def segment_python(text: str, words: set[str], max_len: int, classes: bytes) -> list[str]:
     """Forward maximum matching in plain Python (used by the broadcast path)."""
     out = []
     i, n = 0, len(text)
     while i < n:
-        hit = None
-        for length in range(min(max_len, n - i), 0, -1):
-            if text[i:i + length] in words:
-                hit = length
-                break
-        if hit:
-            out.append(text[i:i + hit])
-            i += hit
-            continue
-        m = classify.match(text, i)
-        if m:
-            out.append(m.group(0))
-            i = m.end()
+        end = next((j for j in range(min(n, i + max_len), i, -1) if text[i:j] in words), None)
+        if end is None:
+            kind, end = classes[ord(text[i])], i + 1
+            while kind == 2 and end < n and classes[ord(text[end])] == 2:
+                end += 1
+            if kind:
+                out.append(text[i:end])
         else:
-            i += 1
+            out.append(text[i:end])
+        i = end
     return out
 
 
 def broadcast_segment_udf(spark: SparkSession, words: list[str]):
     """An iterator pandas UDF that segments with a broadcast dictionary."""
-    bc = spark.sparkContext.broadcast(sorted(set(w for w in words if w)))
+    bc = spark.sparkContext.broadcast((sorted(set(w for w in words if w)), character_classes(spark)))
 
     @F.pandas_udf("array<string>")
     def _segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        vocab = set(bc.value)
+        vocab, classes = set(bc.value[0]), bc.value[1]
         max_len = max((len(w) for w in vocab), default=0)
-        classify = regex.compile(r"\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", regex.V1)
         for batch in batches:
-            yield batch.map(
-                lambda t: None if t is None else segment_python(t, vocab, max_len, classify)
-            )
+            yield batch.map(lambda t: None if t is None else segment_python(t, vocab, max_len, classes))
 
     return _segment

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from katalo.session import checkpoint_dir
 
-# Hierarchies are shallow; a deeper walk means the data is not a hierarchy.
-MAX_LEVELS = 1_000
 
-
-def depth_to_root(nodes: DataFrame, edges: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def depth_to_root(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, depth, root_id, parents`` for every node.
 
     ``edges`` are ``(child, parent)`` pairs. A root has no outgoing edge. Level
@@ -32,7 +29,7 @@ def depth_to_root(nodes: DataFrame, edges: DataFrame, max_levels: int = MAX_LEVE
     assigned = roots.checkpoint()
     frontier = assigned
     level = 0
-    while level < max_levels:
+    while True:  # ends with the first level that adds no node
         level += 1
         reached = (
             edges.join(frontier.select(F.col("node").alias("parent"), "root_id"), "parent")

@@ -100,10 +100,11 @@ def commodity_parse(dump: DataFrame) -> DataFrame:
 
     Checks, in order: 'null_value', 'bad_id' (field 0 not a 64-bit integer),
     'too_short' (fewer than 65 fields once trailing empty fields are dropped).
+    A value of separators only has no field; an empty one has one, empty field.
     """
     parsed = with_fields(dump.select("rec_key", "value"), "value", RECORD_SEP).select(
         "*",
-        F.size("fields").alias("n_fields"),
+        F.when(F.col("value") == "", 1).otherwise(F.size("fields")).alias("n_fields"),
         parse_int(field("fields", COMMODITY_ID_FIELD), "bigint").alias("commodity_id"),
         *[field("fields", i).alias(f"attr{i}") for i in COMMODITY_PATH_FIELDS],
     )

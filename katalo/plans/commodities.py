@@ -101,7 +101,7 @@ WITH p AS (SELECT rec_key, value,
                   ELSE string_split(rtrim(value, chr(1)), chr(1)) END AS f
            FROM commodity_dump),
 q AS (SELECT *, CASE WHEN {STRICT_INT.format(x='f[1]')} THEN TRY_CAST(f[1] AS BIGINT) END AS commodity_id,
-             len(f) AS n FROM p),
+             CASE WHEN value = '' THEN 1 ELSE len(f) END AS n FROM p),
 r AS (SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN commodity_id IS NULL THEN 'bad_id'
                      WHEN n < 65 THEN 'too_short' END AS reason,
              f[61] || '/' || f[62] || '/' || f[63] || f[64] || f[65] AS path

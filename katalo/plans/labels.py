@@ -108,12 +108,12 @@ def label_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_files(lines: DataFrame, min_delay_seconds: int = 86_400) -> DataFrame:
-    """Dump files that landed at least ``min_delay_seconds`` after the start of their dump day."""
+    """Dump files that landed at least ``min_delay_seconds`` after the start (00:00 UTC) of their dump day."""
     per_file = lines.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines")
     )
     day = dump_day("file_name")
-    delay_us = F.unix_micros("arrived_at") - F.unix_micros(F.to_timestamp(day))
+    delay_us = F.unix_micros("arrived_at") - F.unix_date(day).cast("bigint") * 86_400_000_000
     return (
         per_file.withColumn("day", day)
         .withColumn("_delay_us", delay_us)

@@ -4,12 +4,13 @@ Each micro-batch writes its rows to ``<table>/batch_id=<id>``, replacing
 that folder if the batch is replayed after a failure, so a batch's rows are
 never written twice. Reading keeps, for every key, the row of the latest
 batch that touched it: an upsert table that needs no transactional format.
-``compact`` rewrites the latest rows as one batch when the log grows long.
+``compact`` writes a snapshot that stands for all earlier batches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -27,17 +28,29 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_log(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """Every row ever written, with its ``batch_id``; empty when nothing has been written."""
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
     try:
-        return spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
+        return spark.read.schema(full).option("basePath", path).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], full)
 
 
+def snapshots_dir(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "-snapshots"
+
+
+def read_log(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The newest snapshot and every row written after it, with its ``batch_id``; empty when nothing has been written."""
+    log, snapshots = _read(spark, table_dir, schema), _read(spark, snapshots_dir(table_dir), schema)
+    newest = snapshots.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return log
+    return snapshots.where(F.col(BATCH) == newest).unionByName(log.where(F.col(BATCH) > newest))
+
+
 def latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The row of the latest batch for every key."""
     newest = F.max_by(F.struct(*values), BATCH).alias("_v")
@@ -49,13 +62,16 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType, keys: l
     return latest(read_log(spark, table_dir, schema), keys, values)
 
 
-def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str], batch_id: int) -> None:
-    """Rewrite the current rows as batch ``batch_id`` (greater than every batch written so far).
+def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str], batch_id: int,
+            merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write a snapshot of the table as it is after batch ``batch_id``.
 
-    The rows are staged in a side folder first, so the new batch never reads
-    itself. Older batches are then shadowed for every key; removing them is
-    left to the table's owner.
+    Readers take the newest snapshot and only the batches after it, so the
+    stream goes on with its next batch as if nothing had happened. Rows are
+    merged to the latest per key, or by ``merge`` where they add up. The
+    batches that a snapshot covers are no longer read; removing them is left
+    to the table's owner.
     """
-    staged = os.path.join(table_dir, f"_compact-{batch_id}")
-    read_latest(spark, table_dir, schema, keys).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
+    log = read_log(spark, table_dir, schema).where(F.col(BATCH) <= batch_id)
+    rows = merge(log) if merge else latest(log, keys, [f.name for f in schema.fields if f.name not in keys])
+    rows.select(*schema.fieldNames()).write.parquet(batch_path(snapshots_dir(table_dir), batch_id))

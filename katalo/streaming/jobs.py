@@ -1,7 +1,7 @@
 """Streaming jobs over landed dump files.
 
 Dump files land as Parquet files in a landing folder. Each job reads that
-folder as a file stream (``maxFilesPerTrigger`` files per micro-batch), keeps
+folder as a file stream, keeps
 its progress and any aggregation state in a checkpoint folder, and writes
 each micro-batch through :mod:`katalo.streaming.changelog`, so a stop and a
 restart neither lose nor double-count a line. ``run`` processes everything
@@ -97,14 +97,12 @@ class StreamFolders:
         return os.path.join(self.state, name)
 
 
-def read_landed(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+def read_landed(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream, oldest files first; a batch takes all that has landed unless limited."""
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
 
 
 def _run(stream_writer) -> None:
@@ -126,7 +124,7 @@ def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
 
 # Running label counts --------------------------------------------------------
 
-def run_label_counts(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> None:
+def run_label_counts(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None) -> None:
     """Fold newly landed category dump files into running label counts (update mode)."""
     lines = read_landed(spark, folders.landing, CATEGORY_LINE_SCHEMA, files_per_batch)
     counts = labelled_lines(lines).groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))
@@ -144,7 +142,7 @@ def label_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # Running word counts ---------------------------------------------------------
 
-def run_word_counts(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> None:
+def run_word_counts(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None) -> None:
     lines = read_landed(spark, folders.landing, TEXT_LINE_SCHEMA, files_per_batch)
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     table = folders.table("word_counts")
@@ -161,7 +159,7 @@ def word_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # Category ingest -------------------------------------------------------------
 
-def run_category_ingest(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> None:
+def run_category_ingest(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None) -> None:
     """Route every landed line to the typed records table or the quarantine table."""
     records, rejects = folders.table("records"), folders.table("rejects")
 
@@ -190,7 +188,7 @@ def ingested_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # Shop documents, upserted per batch --------------------------------------------
 
 def run_shop_documents(spark: SparkSession, folders: StreamFolders, patterns: Sequence[str],
-                       seg: Segmenter, files_per_batch: int = 1) -> None:
+                       seg: Segmenter, files_per_batch: int | None = None) -> None:
     """Rewrite the document of every shop that gained accepted lines in a batch.
 
     Each batch's pieces are stored counted per (shop, piece); a touched
@@ -220,7 +218,7 @@ def shop_documents(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # Commodity paths, upserted per batch ----------------------------------------
 
-def run_commodity_paths(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> None:
+def run_commodity_paths(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None) -> None:
     """Recompute the paths of every commodity that gained valid records in a batch."""
     pieces_t, paths_t, rejects_t = folders.table("path_pieces"), folders.table("paths"), folders.table("rejects")
 
@@ -246,22 +244,33 @@ def run_commodity_paths(spark: SparkSession, folders: StreamFolders, files_per_b
     _run(dump.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_each_batch(upsert)))
 
 
+def commodity_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return changelog.read_log(spark, folders.table("rejects"), COMMODITY_REJECT_SCHEMA).drop(changelog.BATCH)
+
+
 def commodity_paths(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return changelog.read_latest(spark, folders.table("paths"), PATHS_SCHEMA, ["commodity_id"])
 
 
+def compact_pieces(spark: SparkSession, table_dir: str, schema: StructType, batch_id: int) -> None:
+    """Sum the counted pieces of all batches up to ``batch_id``, so later batches read one row per piece."""
+    keys = [f.name for f in schema.fields if f.name != "n"]
+    changelog.compact(spark, table_dir, schema, keys, batch_id, lambda log: log.groupBy(*keys).agg(F.sum("n").alias("n")))
+
+
 # Windowed label counts ------------------------------------------------------
 
 def run_windowed_label_counts(spark: SparkSession, folders: StreamFolders, window: str = "1 hour",
-                              lateness: str = "2 days", files_per_batch: int = 1) -> None:
+                              lateness: str = "2 days", files_per_batch: int | None = None) -> None:
     """Label counts per event-time window, the event time being the dump time of the file.
 
     Lines whose dump time is older than the watermark (the latest dump time
-    seen minus ``lateness``) are dropped; a window is written once, when the
-    watermark passes its end (append mode).
+    seen minus ``lateness``) are dropped. A window's counts are written again
+    whenever they change, so windows that are still open are there too.
     """
     lines = read_landed(spark, folders.landing, CATEGORY_LINE_SCHEMA, files_per_batch)
-    timed = labelled_lines(lines).withColumn("dump_time", F.to_timestamp(dump_day("file_name")))
+    day_start = F.timestamp_seconds(F.unix_date(dump_day("file_name")).cast("bigint") * 86_400)
+    timed = labelled_lines(lines).withColumn("dump_time", day_start)
     counts = (
         timed.withWatermark("dump_time", lateness)
         .groupBy(F.window("dump_time", window), "label")
@@ -272,11 +281,51 @@ def run_windowed_label_counts(spark: SparkSession, folders: StreamFolders, windo
     )
     table = folders.table("windowed_counts")
     _run(
-        counts.writeStream.outputMode("append")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
         .foreachBatch(lambda df, bid: changelog.write_batch(df, table, bid))
     )
 
 
 def windowed_label_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return changelog.read_log(spark, folders.table("windowed_counts"), WINDOW_COUNT_SCHEMA).drop(changelog.BATCH)
+    keys = ["window_start", "window_end", "label"]
+    return changelog.read_latest(spark, folders.table("windowed_counts"), WINDOW_COUNT_SCHEMA, keys)
+
+
+# Hourly label counts of the stamped feed -------------------------------------
+
+FEED_SCHEMA = StructType([
+    StructField("line_id", LongType()),
+    StructField("file_name", StringType()),
+    StructField("arrived_at", TimestampType()),
+    StructField("dumped_at", TimestampType()),
+    StructField("line", StringType()),
+])
+HOUR_COUNT_SCHEMA = StructType([
+    StructField("window_start", TimestampType()), StructField("label", StringType()), StructField("cnt", LongType())
+])
+
+
+def run_feed_label_counts(spark: SparkSession, folders: StreamFolders, lateness_hours: int = 48,
+                          files_per_batch: int | None = None) -> None:
+    """Label counts per UTC hour of ``dumped_at``, without lines that arrived more than ``lateness_hours`` after it.
+
+    Lateness is judged line by line, so batches can be counted alone and added
+    up on reading: nothing depends on how files fall into batches, and no
+    window is kept in memory.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("dumped_at") / 3600) * 3600)
+    in_time = F.unix_micros("arrived_at") - F.unix_micros("dumped_at") <= lateness_hours * 3_600_000_000
+    table = folders.table("hour_counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        lines = labelled_lines(batch.where(in_time)).select(hour.alias("window_start"), "label")
+        changelog.write_batch(lines.groupBy("window_start", "label").agg(F.count(F.lit(1)).alias("cnt")), table, batch_id)
+
+    lines = read_landed(spark, folders.landing, FEED_SCHEMA, files_per_batch)
+    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(count))
+
+
+def feed_label_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    log = changelog.read_log(spark, folders.table("hour_counts"), HOUR_COUNT_SCHEMA)
+    return log.groupBy("window_start", "label").agg(F.sum("cnt").alias("cnt"))

@@ -21,5 +21,11 @@ def test_latest_row_per_key_replay_and_compaction(spark):
     changelog.write_batch(spark.createDataFrame([("a", 6), ("c", 1)], SCHEMA), table, 1)
     want = [("a", 6), ("b", 2), ("c", 1)]
     assert sorted(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == want
-    changelog.compact(spark, table, SCHEMA, ["label"], 2)
+    changelog.compact(spark, table, SCHEMA, ["label"], 1)
     assert sorted(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == want
+    # the stream's next batch still counts
+    changelog.write_batch(spark.createDataFrame([("a", 9)], SCHEMA), table, 2)
+    assert dict(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == {"a": 9, "b": 2, "c": 1}
+    changelog.compact(spark, table, SCHEMA, ["label"], 2)
+    changelog.write_batch(spark.createDataFrame([("c", 0)], SCHEMA), table, 3)
+    assert dict(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == {"a": 9, "b": 2, "c": 0}
