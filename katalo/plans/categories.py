@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from katalo.operators import hierarchy
-from katalo.operators.records import category_records, category_rejects
+from katalo.functions.text import dump_day
+from katalo.operators.records import category_parse, category_records, category_rejects
 from katalo.plans import inputs
+from katalo.session import checkpoint_dir
 from katalo.plans.reference_sql import CATEGORY_FIELDS, JAVA_LOWER, STRICT_INT, STRIP
 
 
@@ -34,15 +36,13 @@ def category_child_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conflicts(records: DataFrame) -> DataFrame:
     """Category ids carrying two or more distinct lowercased labels."""
-    lowered = records.select("category_id", "shop_id", F.lower("label").alias("label"))
-    per_label = lowered.groupBy("category_id", "label").agg(F.count(F.lit(1)).alias("_n"))
-    labels = per_label.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("labels"),
+    groups = records.groupBy("category_id", F.lower("label").alias("label"), "shop_id").agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("category_id").agg(
+        F.count_distinct("label").alias("labels"),
+        F.count_distinct("shop_id").alias("shops"),
         F.sum("_n").alias("lines"),
         F.min("label").alias("sample_label"),
     ).where(F.col("labels") >= 2)
-    shops = lowered.groupBy("category_id").agg(F.count_distinct("shop_id").alias("shops"))
-    return labels.join(shops, "category_id").select("category_id", "labels", "shops", "lines", "sample_label")
 
 
 def category_label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,14 @@ def category_label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def category_depths(records: DataFrame) -> DataFrame:
     """Distance of every category to a root, the smallest root at that distance, and its parent count."""
-    edges = records.where((F.col("parent_id") != 0) & (F.col("parent_id") != F.col("category_id"))).select(
+    checkpoint_dir(records.sparkSession)
+    pairs = records.select("category_id", "parent_id").distinct().checkpoint()
+    edges = pairs.where((F.col("parent_id") != 0) & (F.col("parent_id") != F.col("category_id"))).select(
         F.col("category_id").alias("child"), F.col("parent_id").alias("parent")
-    ).distinct()
-    nodes = records.select(F.col("category_id").alias("node")).union(
-        records.where(F.col("parent_id") != 0).select(F.col("parent_id").alias("node"))
-    ).distinct()
+    )
+    nodes = pairs.select(F.explode(F.array("category_id", "parent_id")).alias("node"), "category_id").where(
+        (F.col("node") != 0) | (F.col("category_id") == 0)
+    ).select("node").distinct()
     return hierarchy.depth_to_root(nodes, edges).withColumnRenamed("node", "category_id")
 
 
@@ -64,6 +66,29 @@ def category_depths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_depths(category_records(inputs.category_lines(spark, data_dir)))
 
 
+def record_history(lines: DataFrame) -> DataFrame:
+    """Which parent and label each (shop, category) entry held from which dump day to which.
+
+    An entry's state on a day is that of its last row: latest arrival, then
+    greatest ``line_id``. Days in a row with the same state are one row, which
+    ends where the next begins; the last has a null ``valid_to``. Lines whose
+    file names no dump day are left out.
+    """
+    entry = ["shop_id", "category_id"]
+    daily = (
+        category_parse(lines).where(F.col("reason").isNull()).withColumn("day", dump_day("file_name"))
+        .where(F.col("day").isNotNull()).groupBy(*entry, "day")
+        .agg(F.max_by(F.struct("parent_id", "label"), F.struct("arrived_at", "line_id")).alias("state"))
+    )
+    in_order = Window.partitionBy(*entry).orderBy("day")
+    starts = daily.withColumn("_before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.select(*entry, "state.*", F.col("day").alias("valid_from"), F.lead("day").over(in_order).alias("valid_to"))
+
+
+def category_record_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_history(inputs.category_lines(spark, data_dir))
+
+
 # DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
 _PARSE_SQL = f"""
 WITH p AS (SELECT line_id, file_name, line_no, line, {CATEGORY_FIELDS} AS f FROM category_lines),

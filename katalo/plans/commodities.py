@@ -59,23 +59,22 @@ def commodity_path_frequency_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def versions(dump: DataFrame) -> DataFrame:
-    """Per commodity: valid records, distinct raw values, distinct paths, key range."""
-    parsed = commodity_parse(dump).where(F.col("reason").isNull()).select(
-        "rec_key", "commodity_id", "value", "path"
-    )
-    base = parsed.groupBy("commodity_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("rec_key").alias("min_rec_key"),
-        F.max("rec_key").alias("max_rec_key"),
-    )
-    values = parsed.select("commodity_id", "value").distinct().groupBy("commodity_id").agg(
-        F.count(F.lit(1)).alias("distinct_values")
+    """Per commodity: valid records, distinct raw values, distinct paths, key range.
+
+    Equal records are counted first; the distinct counts are then plain counts
+    of ever coarser groups, all from one pass over the dump.
+    """
+    ends = [F.min("min_rec_key").alias("min_rec_key"), F.max("max_rec_key").alias("max_rec_key")]
+    valid = commodity_parse(dump).where(F.col("reason").isNull())
+    per_value = valid.groupBy("commodity_id", "path", "value").agg(
+        F.count(F.lit(1)).alias("records"), F.min("rec_key").alias("min_rec_key"), F.max("rec_key").alias("max_rec_key")
     )
-    paths = parsed.select("commodity_id", "path").distinct().groupBy("commodity_id").agg(
-        F.count(F.lit(1)).alias("distinct_paths")
+    per_path = per_value.groupBy("commodity_id", "path").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("distinct_values"), *ends
     )
-    return base.join(values, "commodity_id").join(paths, "commodity_id").select(
-        "commodity_id", "records", "distinct_values", "distinct_paths", "min_rec_key", "max_rec_key"
+    return per_path.groupBy("commodity_id").agg(
+        F.sum("records").alias("records"), F.sum("distinct_values").alias("distinct_values"),
+        F.count(F.lit(1)).alias("distinct_paths"), *ends
     )
 
 

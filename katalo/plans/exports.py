@@ -1,107 +1,121 @@
 """Job runs that write their results: ordered text, quarantine tables, shards and key/value files.
 
-Each function computes a job with the functions of the other plan modules
-and writes it with :mod:`katalo.sources.sinks`. Outputs go below ``out_dir``,
-which must not hold an earlier run's text output.
+Each ``export_*`` function takes a job's input, writes everything the job
+leaves behind below the new folder ``out_dir`` and returns the result's rows as
+they were written. The ``*_run`` functions do that for the tables of a data
+folder, with a fresh folder in the shared scratch space as ``out_dir``.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from katalo.functions.patterns import load_skip_lists
+from katalo.functions.segment import Segmenter
 from katalo.operators.records import category_parse, commodity_parse, shop_line_rejects
 from katalo.plans import commodities, inputs, labels, shops, tallies, words
+from katalo.session import scratch_path
 from katalo.sources import sinks
 from katalo.streaming import changelog
 
 
-def export_label_frequency(spark: SparkSession, data_dir: str, out_dir: str, cleaned: bool = False) -> str:
-    """Write ``cnt<TAB>label`` lines, least frequent first, as one ordered file."""
-    lines = inputs.category_lines(spark, data_dir)
-    if cleaned:
-        result = labels.label_frequency(lines, False, inputs.skip_list(spark, data_dir, inputs.DECOR))
-    else:
-        result = labels.label_frequency(lines)
-    path = os.path.join(out_dir, "label_frequency_cleaned" if cleaned else "label_frequency")
-    sinks.write_kv_text(result, path, "cnt", "label", single_file=True)
-    return path
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a table and read them back, so that what follows need not compute them again."""
+    sinks.write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def export_word_count(spark: SparkSession, data_dir: str, out_dir: str, cleaned: bool = False) -> str:
-    """Write ``word<TAB>cnt`` lines in word order."""
-    lines = inputs.text_lines(spark, data_dir)
-    if cleaned:
-        result = words.word_count(lines, False, inputs.skip_list(spark, data_dir, inputs.ENTITIES))
-    else:
-        result = words.word_count(lines)
-    path = os.path.join(out_dir, "word_count_cleaned" if cleaned else "word_count")
-    sinks.write_kv_text(result, path, "word", "cnt", single_file=True)
-    return path
+def _ordered_text(rows: DataFrame, path: str, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    ordered = _written(rows, f"{path}_table").orderBy(*order)
+    sinks.write_kv_text(ordered, path, key, value)
+    return ordered
 
 
-def export_ranked_tallies(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    path = os.path.join(out_dir, "ranked_label_tallies")
-    sinks.write_kv_text(tallies.ranked_tallies(inputs.label_tallies(spark, data_dir)), path, "cnt", "label",
-                        single_file=True)
-    return path
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` and the number of its rows, counted while a later step reads them."""
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias(name)), seen
 
 
-def export_shop_documents(spark: SparkSession, data_dir: str, out_dir: str, segmented: bool = True) -> dict:
-    """Write the three shop-document files and the bad-shop-id quarantine; return line totals.
+def export_label_frequency(lines: DataFrame, out_dir: str, case_sensitive: bool = True,
+                           patterns: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
+    """Write ``cnt<TAB>label`` lines, least frequent first; also return the lines read and accepted."""
+    lines, read = _counted(lines, "lines_read")
+    kept, accepted = _counted(labels.labelled_lines(lines, case_sensitive, patterns), "lines_accepted")
+    counts = kept.groupBy("label").agg(F.count(F.lit(1)).alias("cnt")).select("cnt", "label")
+    rows = _ordered_text(counts, os.path.join(out_dir, "label_frequency"), "cnt", "label", ["cnt", "label"])
+    return rows, {**read.get, **accepted.get}
 
-    The totals (lines read, lines accepted) are collected by an
-    ``Observation`` while the lines are scanned, not by a second pass.
+
+def export_word_count(lines: DataFrame, out_dir: str, case_sensitive: bool = True,
+                      patterns: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
+    """Write ``word<TAB>cnt`` lines in word order; also return the lines read and tokens emitted."""
+    lines, read = _counted(lines, "lines_read")
+    found, tokens = _counted(words.words(lines, case_sensitive, patterns), "tokens")
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = _ordered_text(counts, os.path.join(out_dir, "word_count"), "word", "cnt", ["word"])
+    return rows, {**read.get, **tokens.get}
+
+
+def export_ranked_tallies(counts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the records of earlier count files as ``cnt<TAB>label`` lines, least frequent first."""
+    rows = counts.select(F.col("cnt").cast("bigint").alias("cnt"), "label")
+    return _ordered_text(rows, os.path.join(out_dir, "ranked_label_tallies"), "cnt", "label", ["cnt", "label"])
+
+
+def export_shop_documents(lines: DataFrame, out_dir: str, patterns: Sequence[str],
+                          seg: Segmenter | None) -> tuple[DataFrame, dict[str, int]]:
+    """Write the three shop-document files and the bad-shop-id quarantine; also return the lines read and accepted.
+
+    Lines without the columns that name their place (raw text) are set aside
+    with the line and reason alone.
     """
-    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
-    seg = inputs.segmenter(spark, data_dir) if segmented else None
-    read = Observation("lines_read")
-    lines = inputs.category_lines(spark, data_dir).observe(read, F.count(F.lit(1)).alias("lines_read"))
-    accepted = Observation("lines_accepted")
-    kept = shops.cleaned_shop_lines(lines, decor).observe(accepted, F.count(F.lit(1)).alias("lines_accepted"))
-    docs = shops.documents_from_cleaned(kept, seg)
+    place = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ("line_id", "file_name", "line_no") if c not in place})
+    sinks.write_table(shop_line_rejects(lines).select(*place, "reason", "line"), os.path.join(out_dir, "shop_line_rejects"))
+    lines, read = _counted(lines, "lines_read")
+    kept, accepted = _counted(shops.cleaned_shop_lines(lines, patterns), "lines_accepted")
+    docs = _written(shops.documents_from_cleaned(kept, seg), os.path.join(out_dir, "shop_documents_table"))
     sinks.write_sharded(docs, os.path.join(out_dir, "shop_documents"), "shop_id", "document", shards=shops.SHARDS)
-    sinks.write_table(shop_line_rejects(inputs.category_lines(spark, data_dir)),
-                      os.path.join(out_dir, "shop_line_rejects"))
-    return {**read.get, **accepted.get}
+    return docs, {**read.get, **accepted.get}
 
 
-def export_category_records(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write typed records and the quarantine from one parse of the lines."""
-    parsed = category_parse(inputs.category_lines(spark, data_dir))
-    records = os.path.join(out_dir, "category_records")
-    rejects = os.path.join(out_dir, "category_line_rejects")
-    sinks.write_table(parsed.where(F.col("reason").isNull()).select(
-        "line_id", "category_id", "parent_id", "shop_id", "label"), records)
-    sinks.write_table(parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason", "line"), rejects)
-    return records, rejects
+def export_category_records(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write typed records and the quarantine."""
+    parsed = category_parse(lines)
+    sinks.write_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason", "line"),
+                      os.path.join(out_dir, "category_line_rejects"))
+    return _written(parsed.where(F.col("reason").isNull()).select("line_id", "category_id", "parent_id", "shop_id", "label"),
+                    os.path.join(out_dir, "category_records"))
 
 
-def export_commodity_paths(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write the bad-record quarantine and ``commodity_id<TAB>paths`` lines in id order."""
-    dump = inputs.commodity_dump(spark, data_dir)
-    rejects = os.path.join(out_dir, "commodity_record_rejects")
+def _export_commodity_rejects(dump: DataFrame, out_dir: str) -> None:
     sinks.write_table(commodity_parse(dump).where(F.col("reason").isNotNull()).select(
-        "rec_key", "reason", F.when(F.col("value").isNotNull(), F.col("n_fields")).alias("n_fields")), rejects)
-    paths = os.path.join(out_dir, "commodity_paths")
-    sinks.write_kv_text(commodities.commodity_paths(dump), paths, "commodity_id", "paths", single_file=True)
-    return rejects, paths
+        "rec_key", "reason", F.when(F.col("value").isNotNull(), F.col("n_fields")).cast("int").alias("n_fields")),
+        os.path.join(out_dir, "commodity_record_rejects"))
+
 
+def export_commodity_records(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Write typed commodity records and the quarantine."""
+    _export_commodity_rejects(dump, out_dir)
+    return _written(commodities.commodity_records(dump), os.path.join(out_dir, "commodity_records"))
 
-def export_distinct_commodity_records(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    path = os.path.join(out_dir, "distinct_commodity_records")
-    sinks.write_table(commodities.distinct_records(inputs.commodity_dump(spark, data_dir)), path)
-    return path
+
+def export_commodity_paths(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Write the bad-record quarantine and ``commodity_id<TAB>paths`` lines in id order."""
+    _export_commodity_rejects(dump, out_dir)
+    return _ordered_text(commodities.commodity_paths(dump), os.path.join(out_dir, "commodity_paths"), "commodity_id", "paths", ["commodity_id"])
 
 
-def export_label_counts(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write (text label, 32-bit count) pairs as a SequenceFile; fails if a count needs 64 bits."""
+def export_label_counts(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write (text label, 32-bit count) pairs as a SequenceFile and read it back; fails if a count needs 64 bits."""
     path = os.path.join(out_dir, "label_counts")
-    sinks.write_sequence_file(labels.label_counts(inputs.category_lines(spark, data_dir)), path, "label", "cnt")
-    return path
+    sinks.write_sequence_file(labels.label_counts(lines), path, "label", "cnt")
+    return sinks.read_sequence_file(lines.sparkSession, path)
 
 
 LABEL_TOTALS_SCHEMA = StructType([
@@ -127,3 +141,69 @@ def upsert_label_totals(spark: SparkSession, data_dir: str, table_dir: str) -> N
 
 def label_totals_table(spark: SparkSession, table_dir: str):
     return changelog.read_latest(spark, table_dir, LABEL_TOTALS_SCHEMA, ["label"])
+
+
+def label_frequency_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_label_frequency(inputs.category_lines(spark, data_dir), scratch_path(spark, "label-frequency"))[0]
+
+
+def label_frequency_cleaned_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With whole lines lowercased and the 'decor' skip list deleted from them."""
+    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
+    return export_label_frequency(inputs.category_lines(spark, data_dir), scratch_path(spark, "label-frequency"), False, decor)[0]
+
+
+def word_count_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_word_count(inputs.text_lines(spark, data_dir), scratch_path(spark, "word-count"))[0]
+
+
+def word_count_cleaned_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With lines lowercased and the 'entities' skip list deleted from them."""
+    entities = inputs.skip_list(spark, data_dir, inputs.ENTITIES)
+    return export_word_count(inputs.text_lines(spark, data_dir), scratch_path(spark, "word-count"), False, entities)[0]
+
+
+def ranked_label_tallies_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_ranked_tallies(inputs.label_tallies(spark, data_dir), scratch_path(spark, "ranked-tallies"))
+
+
+def shop_documents_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
+    return export_shop_documents(inputs.category_lines(spark, data_dir), scratch_path(spark, "shop-documents"), decor,
+                                 inputs.segmenter(spark, data_dir))[0]
+
+
+def shop_documents_unsegmented_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
+    return export_shop_documents(inputs.category_lines(spark, data_dir), scratch_path(spark, "shop-documents"), decor, None)[0]
+
+
+def category_records_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_category_records(inputs.category_lines(spark, data_dir), scratch_path(spark, "category-records"))
+
+
+def commodity_records_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_commodity_records(inputs.commodity_dump(spark, data_dir), scratch_path(spark, "commodity-records"))
+
+
+def commodity_paths_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_commodity_paths(inputs.commodity_dump(spark, data_dir), scratch_path(spark, "commodity-paths"))
+
+
+def distinct_commodity_records_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(commodities.distinct_records(inputs.commodity_dump(spark, data_dir)), scratch_path(spark, "distinct-commodity-records"))
+
+
+def label_counts_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_label_counts(inputs.category_lines(spark, data_dir), scratch_path(spark, "label-counts"))
+
+
+def label_totals_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = os.path.join(scratch_path(spark, "label-totals"), "totals")
+    upsert_label_totals(spark, data_dir, table)
+    return label_totals_table(spark, table)
+
+
+def joined_skip_list(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Several skip lists as one, each in line order, without repeats."""
+    return load_skip_lists(inputs.skip_patterns(spark, data_dir), names)

@@ -18,6 +18,7 @@ from katalo.operators.project import evaluate_once
 from katalo.operators.ranking import top_n
 from katalo.operators.records import CATEGORY_ARITY, four_field_lines, raw_label
 from katalo.plans import inputs
+from katalo.session import checkpoint_dir
 from katalo.plans.reference_sql import APPLIED_PATTERNS, CATEGORY_FIELDS, JAVA_LOWER, STRIP, scrub_cte
 
 INT32_MAX = 2_147_483_647
@@ -190,11 +191,11 @@ def frequent_labels(lines: DataFrame, support: float = 0.001) -> DataFrame:
     """Labels making up at least ``support`` of the four-field lines, with their share.
 
     Counts are combined map-side, so each task ships one row per label it saw;
-    the line total is a scalar subquery over the same scan.
+    the line total is the sum of the counts.
     """
-    labelled = labelled_lines(lines).select("label")
-    total = labelled.agg(F.count(F.lit(1))).scalar()
-    counts = count_by(labelled, "label", name="cnt_est")
+    checkpoint_dir(lines.sparkSession)
+    counts = count_by(labelled_lines(lines).select("label"), "label", name="cnt_est").checkpoint()
+    total = counts.agg(F.sum("cnt_est")).scalar()
     return counts.where(F.col("cnt_est") >= F.lit(support) * total).select(
         "label", "cnt_est", (F.col("cnt_est") / total).alias("share")
     )

@@ -21,6 +21,7 @@ from katalo.operators.similarity import top_k_cosine
 from katalo.functions.text import fold_case, parse_int
 from katalo.operators.records import CATEGORY_ARITY, four_field_lines, shop_line_rejects, shop_lines, with_fields
 from katalo.plans import inputs
+from katalo.session import checkpoint_dir
 from katalo.plans.reference_sql import CATEGORY_FIELDS, SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
 
 SHARDS = 3
@@ -129,22 +130,22 @@ def top_labels_per_shop_job(spark: SparkSession, data_dir: str, n: int = 3) -> D
 
 def shop_profile(lines: DataFrame, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
     """Lines, distinct categories and labels, root lines, tokens and distinct tokens per shop."""
-    seg_lines = segmented_shop_lines(lines, patterns, seg)
-    base = seg_lines.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    checkpoint_dir(lines.sparkSession)
+    groups = cleaned_shop_lines(lines, patterns).groupBy("shop_id", "label", "category", (F.col("parent") == "0").alias("root")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).checkpoint()
+    base = groups.groupBy("shop_id").agg(
+        F.sum("n").alias("lines"),
         F.count_distinct("category").alias("categories"),
         F.count_distinct("label").alias("labels"),
-        F.count_if(F.col("parent") == "0").alias("root_lines"),
-        F.sum(F.size("tokens")).cast("bigint").alias("tokens"),
+        F.sum(F.when(F.col("root"), F.col("n")).otherwise(0)).alias("root_lines"),
     )
-    distinct_tokens = (
-        seg_lines.select("shop_id", F.explode("tokens").alias("token"))
-        .distinct()
-        .groupBy("shop_id").agg(F.count(F.lit(1)).alias("distinct_tokens"))
-    )
-    return base.join(distinct_tokens, "shop_id", "left").select(
-        "shop_id", "lines", "categories", "labels", "root_lines", "tokens",
-        F.coalesce("distinct_tokens", F.lit(0)).alias("distinct_tokens"),
+    labels = evaluate_once(groups.groupBy("shop_id", "label").agg(F.sum("n").alias("n")), tokens=seg("label"))
+    words = labels.select("shop_id", "n", F.explode("tokens").alias("token")).groupBy("shop_id", "token").agg(F.sum("n").alias("n"))
+    tokens = words.groupBy("shop_id").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens"))
+    return base.join(tokens, "shop_id", "left").select(
+        "shop_id", "lines", "categories", "labels", "root_lines",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("tokens", "distinct_tokens")),
     )
 
 
@@ -173,7 +174,8 @@ def token_shop_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_weights(tokens: DataFrame) -> DataFrame:
     """tf-idf weight of each (shop, token): tf = share of the shop's tokens, idf = ln(N / df)."""
-    counts = tokens.groupBy("shop_id", "token").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(tokens.sparkSession)
+    counts = tokens.groupBy("shop_id", "token").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     totals = counts.groupBy("shop_id").agg(F.sum("_n").alias("_total"))
     doc_freq = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     n_shops = totals.agg(F.count(F.lit(1))).scalar()
@@ -285,25 +287,15 @@ def dictionary_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_candidates(seg_lines: DataFrame, dictionary_words: DataFrame) -> DataFrame:
     """Runs of two or more consecutive single-Han tokens that are not dictionary words.
 
-    Each token is flagged, the flagged tokens of a line are numbered, and
-    position minus that number is constant along a run (gaps and islands).
-    Runs are assembled per line, so no group is larger than one line.
+    A run never leaves its line, so it is found inside the token list: every
+    other token becomes a line feed, which no run can hold, and what stands
+    between them is a run. The dictionary's one-character words are a literal.
     """
-    from pyspark.sql import Window
-
-    exploded = seg_lines.select("line_id", "shop_id", F.posexplode("tokens").alias("pos", "token"))
-    one_han = (F.char_length("token") == 1) & (han_chars(F.col("token")) == 1)
-    candidates = exploded.where(one_han)
-    words = dictionary_words.select(F.col("word").alias("token")).distinct()
-    gaps = candidates.join(words, "token", "left_anti")
-    island = F.col("pos") - F.row_number().over(Window.partitionBy("line_id").orderBy("pos"))
-    runs = (
-        gaps.withColumn("_island", island)
-        .groupBy("line_id", "shop_id", "_island")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_run"))
-        .where(F.size("_run") >= 2)
-        .select("shop_id", F.array_join(F.transform("_run", lambda s: s["token"]), "").alias("candidate"))
-    )
+    single = dictionary_words.where(F.char_length("word") == 1).select("word").distinct().collect()
+    known = F.lit("".join(r["word"] for r in single))
+    gap = lambda t: (F.char_length(t) == 1) & (han_chars(t) == 1) & ~F.contains(known, t)
+    marked = F.array_join(F.transform("tokens", lambda t: F.when(gap(t), t).otherwise("\n")), "")
+    runs = seg_lines.select("shop_id", F.explode(F.split(marked, "\n+")).alias("candidate")).where(F.char_length("candidate") >= 2)
     per_shop = runs.groupBy("candidate", "shop_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_shop.groupBy("candidate").agg(
         F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("shops")

@@ -15,16 +15,13 @@ def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def write_kv_text(df: DataFrame, path: str, key: str, value: str, single_file: bool = False) -> None:
+def write_kv_text(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``key<TAB>value`` lines. Fails if ``path`` exists.
 
-    Row order is kept within each file; with ``single_file`` a sorted input
-    becomes one ordered file (one task writes it, as one reducer would).
+    A sorted input becomes part files that are in order by name and inside,
+    so no single task has to write them all.
     """
-    out = kv_lines(df, key, value)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").text(path)
+    kv_lines(df, key, value).write.mode("errorifexists").text(path)
 
 
 def write_sharded(df: DataFrame, path: str, key: str, value: str, shards: int = 3) -> None:
@@ -60,6 +57,14 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "label", value
     return spark.createDataFrame(pairs, f"{key} string, {value} int")
 
 
+def write_record_file(df: DataFrame, path: str, key: str, value: str) -> None:
+    """Write (64-bit integer key, text value) records as a Hadoop SequenceFile of ``LongWritable``/``Text``."""
+    pairs = df.select(F.col(key).cast("long"), F.col(value).cast("string")).rdd.map(tuple)
+    pairs.saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a typed result as a Parquet table, replacing an earlier run's output at ``path``."""
     df.write.mode("overwrite").parquet(path)

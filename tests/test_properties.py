@@ -10,7 +10,7 @@ from __future__ import annotations
 import regex
 from hypothesis import HealthCheck, given, settings, strategies as st
 
-from katalo.functions.segment import Segmenter, segment_python
+from katalo.functions.segment import Segmenter, character_classes, segment_python
 from katalo.functions.text import parse_int, split_fields, trim_controls, whitespace_tokens
 
 ALPHABET = ["a", "B", "7", "0", "+", "-", "\t", "\x01", " ", "\x02", "\x0b", "\x0c", "\n", "　",
@@ -77,6 +77,6 @@ def test_whitespace_tokens(spark, values):
 @given(texts)
 def test_segmentation_regex_matches_python(spark, values):
     words = ["红色", "雨伞", "色雨", "a7", " 红", "红色雨伞"]
-    classify = regex.compile(r"\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", regex.V1)
+    classify = character_classes(spark)
     want = [segment_python(v, set(words), 4, classify) for v in values]
     assert run(spark, values, Segmenter(spark, words)("s")) == want

@@ -18,11 +18,13 @@ def fresh(name):
 def test_kv_text_round_trip(spark):
     df = spark.createDataFrame([(3, "tea cups"), (1, " padded "), (2, "")], "cnt bigint, label string")
     path = fresh("kv")
-    sinks.write_kv_text(df.orderBy("cnt"), path, "cnt", "label", single_file=True)
+    sinks.write_kv_text(df.orderBy("cnt"), path, "cnt", "label")
     files = sorted(glob.glob(os.path.join(path, "part-*")))
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as fh:
-        assert fh.read().split("\n")[:3] == ["1\t padded ", "2\t", "3\ttea cups"]
+    text = ""
+    for name in files:
+        with open(name, encoding="utf-8") as fh:
+            text += fh.read()
+    assert text.split("\n") == ["1\t padded ", "2\t", "3\ttea cups", ""]
 
 
 def test_sharded_layout(spark):
