@@ -124,7 +124,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                                  window, gram), "benchmark-windows")
     short = [r.length for r in items.where(F.col("length") < window).select("length").distinct().collect()]  # fewer than window
     table = count_table(items.select("fingerprint"),
-                        lambda batch: iter(_marks(batch["fingerprint"].to_numpy().astype(np.uint64))), FILTER_BITS) > 0
+                        lambda batch: iter(_marks(batch["fingerprint"].to_numpy().astype(np.uint64))), FILTER_BITS, marks=True) > 0
     found = stored(_document_windows(documents, window, gram, sorted(short), table), "document-windows")
 
     hits = (found.where(F.size("windows") > 0).select("row", F.inline("windows"))

@@ -32,7 +32,8 @@ SIMILARITY = 80
 SKETCH_BITS = 20
 """Shingle frequencies are estimated in ``2 ** SKETCH_BITS`` bins. They only set the order, never a result."""
 PARTS = 32
-ID_BITS = 23
+ID_BITS = range(16, 26)
+"""Documents to compare are picked by marks in a table of ``2 ** bits`` bins, sixteen to a document up to the largest size."""
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -115,9 +116,11 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int
     pairs = stored(pairs.join(left, "a").join(right, "b")
                    .where(room * (100 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")))
                    .select("a", "b"), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id")
-    marks = count_table(wanted, lambda batch: iter([_id_hash(batch["doc_id"])]), ID_BITS) > 0
-    shift = np.uint64(64 - ID_BITS)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id", "class")
+    wanted = stored(wanted, "compared-documents")
+    bits = min(ID_BITS[-1], max(ID_BITS[0], wanted.count().bit_length() + 4))
+    marks = count_table(wanted, lambda batch: iter([_id_hash(batch["doc_id"])]), bits, marks=True) > 0
+    shift = np.uint64(64 - bits)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +141,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     members = documents.where("doc_id is not null").mapInArrow(sets, "doc_id long, class long, shingles binary")
-    members = stored(members.join(classes.select("doc_id", "class"), ["doc_id", "class"], "left_semi")
-                     .drop("doc_id"), "shingle-sets")
+    members = stored(members.join(wanted, ["doc_id", "class"], "left_semi").drop("doc_id").dropDuplicates(["class"]), "shingle-sets")
     return (pairs.join(members.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(members.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))

@@ -24,29 +24,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def count_table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> np.ndarray:
+def count_table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, marks: bool = False) -> np.ndarray:
     """How many of all hashes fall into each of ``2 ** bits`` bins, on a log scale of one byte.
 
+    With ``marks``, only whether any does, which takes an eighth of the memory.
+
     ``hashes`` turns a batch of ``df`` into arrays of unsigned 64-bit hashes;
     the top bits choose the bin. Every task sums its own counts before they
     meet, and the driver gets ``2 ** bits`` bytes whatever the number of rows.
     A value is 0 for an empty bin and else ``1 + 8 * log2(count)``.
     """
     shift = np.uint64(64 - bits)
-    block = min(BLOCK, 1 << bits)
+    block, kind = min(BLOCK, 1 << bits), np.uint8 if marks else np.int64
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, dtype=np.int64)
-        waiting, size = [], 0
+        total = np.zeros(1 << bits, dtype=kind)
+        waiting, size = [np.empty(0, dtype=np.int64)], 0
+
+        def put() -> None:
+            at = np.concatenate(waiting)
+            if marks:
+                total[at] = 1
+            else:
+                np.add(total, np.bincount(at, minlength=1 << bits), out=total)
+
         for batch in batches:
             for part in hashes(batch):
                 waiting.append((part >> shift).astype(np.int64))
                 size += len(part)
-                if size > 1 << 21:
-                    total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
-                    waiting, size = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
+                if size > 1 << 20:
+                    put()
+                    waiting, size = waiting[:1], 0
+        put()
         rows = total.reshape(-1, block)
         used = np.flatnonzero(rows.any(axis=1))
         for at in used:
@@ -57,8 +66,8 @@ def count_table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nd
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
-                own = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-                sums[at] = sums[at] + own if at in sums else own
+                own = np.frombuffer(counts.as_buffer(), dtype=kind)
+                sums[at] = (np.maximum if marks else np.add)(sums.get(at, 0), own)
         for at, counts in sums.items():
             level = np.where(counts > 0, np.minimum(255, 1 + 8 * np.log2(np.maximum(counts, 1))), 0)
             yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()),

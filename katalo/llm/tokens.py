@@ -33,7 +33,8 @@ LANES = 1024
 BLOCK_IDS = 1 << 20
 """A block takes documents until it holds this many ids; a longer document has a block of its own."""
 CHECKPOINT_STEPS = 256
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
+ENCODED_AT_ONCE = 1 << 12
 
 _LOW = np.uint64(1 << 31)
 _SLOTS = np.uint64(SLOT_BITS)
@@ -67,10 +68,14 @@ class WordEncoder:
         self.ids = np.empty(0, dtype=self.type)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        length, found = [], [self.ids]
+        for i in range(0, len(words), ENCODED_AT_ONCE):  # the library's results take far more room than their ids
+            own = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
+            length.append(np.fromiter(map(len, own), dtype=np.int64, count=len(own)))
+            found.append(np.fromiter((i for ids in own for i in ids), dtype=self.type, count=length[-1].sum()))
+        length = np.concatenate(length)
         start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), dtype=self.type, count=length.sum())])
+        self.ids = np.concatenate(found)
         at = np.searchsorted(self.known, hashes)
         self.known, self.start, self.length = (np.insert(old, at, new) for old, new in (
             (self.known, hashes), (self.start, start), (self.length, length)))
