@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from katalo.llm.components import components
-from katalo.llm.storage import count_table, stored
+from katalo.llm.storage import count_table, small, stored
 from katalo.llm.wordarrays import NOT_SPACE, find_words, mix, shingle_sets, slices
 from katalo.sources.tables import table_path
 
@@ -113,11 +113,12 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int
     left = classes.select(F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("parts").alias("parts_a"))
     right = classes.select(F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("parts").alias("parts_b"))
     room = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    pairs = small(stored(pairs, "pairs"))
     pairs = stored(pairs.join(left, "a").join(right, "b")
                    .where(room * (100 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")))
                    .select("a", "b"), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id", "class")
-    wanted = stored(wanted, "compared-documents")
+    wanted = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "compared-classes"))
+    wanted = stored(classes.join(wanted, "class", "left_semi").select("doc_id", "class"), "compared-documents")
     bits = min(ID_BITS[-1], max(ID_BITS[0], wanted.count().bit_length() + 4))
     marks = count_table(wanted, lambda batch: iter([_id_hash(batch["doc_id"])]), bits, marks=True) > 0
     shift = np.uint64(64 - bits)
@@ -141,8 +142,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     members = documents.where("doc_id is not null").mapInArrow(sets, "doc_id long, class long, shingles binary")
-    members = stored(members.join(wanted, ["doc_id", "class"], "left_semi").drop("doc_id").dropDuplicates(["class"]), "shingle-sets")
-    return (pairs.join(members.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
+    members = stored(members.join(small(wanted), ["doc_id", "class"], "left_semi").drop("doc_id"), "shingle-sets")
+    return (small(pairs).join(members.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(members.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
@@ -193,7 +194,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
              .select(*_pair("x", "y")).distinct())
     links = stored(_verified(stars, documents, classes, n, similarity), "star-links")
 
-    groups = components(links)
+    groups = small(components(links))
     grouped = (shared.join(groups, F.col("class") == F.col("node"), "left")
                .select("shingle", "class", "size", "place", F.coalesce("component", "class").alias("component")))
     mixed = (grouped.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
@@ -206,7 +207,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
             .select(*_pair("x", "y")).distinct().join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(stored(_verified(rest, documents, classes, n, similarity), "other-links"))
 
-    named = (members.join(components(links), F.col("class") == F.col("node"), "left")
+    named = (members.join(small(components(links)), F.col("class") == F.col("node"), "left")
              .withColumn("group", F.when(F.col("size") > 0, F.coalesce("component", "class"))))
     lowest = named.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     return (named.join(lowest, "group", "left")
@@ -219,7 +220,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     Rows without an id stay. Of rows that repeat an id and text, one stays.
     """
     found = stored(near_duplicates(documents), "near-duplicates")
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    copies = small(stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "copies"))
     kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

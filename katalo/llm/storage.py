@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from katalo.session import scratch_path
 
@@ -24,6 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Have a stored table of a few numbers per row sent to all tasks if it has at most ``rows`` rows.
+
+    A larger one stays as it is and is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def count_table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, marks: bool = False) -> np.ndarray:
     """How many of all hashes fall into each of ``2 ** bits`` bins, on a log scale of one byte.
 
