@@ -8,13 +8,15 @@ a passage gets the same symbols as any other but for a few at its edges.
 
 A window of words is filed under its highest symbol that depends on nothing
 outside the window. Windows that are equal stand under equal symbols; they meet
-in one part of the symbol range, where their own hashes are compared.
+in one part of the symbol range, where hashes of all their words are compared.
+The symbol only says where: common words are the symbol of very many windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +94,17 @@ def window_keys(words: Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndar
     return (mix(symbol) & ~np.uint64((1 << 36) - 1)) | (hashes >> np.uint64(28)), starts
 
 
+def window_hashes(words: Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent hashes of each window's words, of 64 and 16 bits, and the word it starts at.
+
+    With ``n`` distinct windows, ``n * n / 2 ** 81`` pairs of different ones are
+    expected to agree in both.
+    """
+    hashes, starts = words.grams(window)
+    more, _ = replace(words, hashes=mix(words.hashes + _ROUND)).grams(window)
+    return hashes, more >> np.uint64(48), starts
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Numbers with all their first bytes, then all second ones and so on, which compresses better."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
@@ -102,38 +115,42 @@ def _unpacked(values: pa.Array, kind: type) -> np.ndarray:
         np.ascontiguousarray(np.frombuffer(v.as_buffer(), dtype=np.uint8).reshape(8, -1).T).view(kind).reshape(-1) for v in values])
 
 
-def _cut(name: str, place: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> pa.Table:
-    """One row per value of ``place`` with its keys and documents; ``place`` must be sorted."""
+def _cut(name: str, place: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per value of ``place`` with its part of all columns; ``place`` must be sorted."""
     cuts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])) if len(place) else np.empty(0, np.int64)
     ends = np.append(cuts[1:], len(place))[: len(cuts)]
-    return pa.table({name: pa.array(place[cuts], pa.int64()),
-                     "keys": pa.array([_packed(keys[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-                     "docs": pa.array([_packed(docs[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary())})
+    return pa.table({name: pa.array(place[cuts], pa.int64())} | {
+        column: pa.array([_packed(values[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()) for column, values in columns.items()})
 
 
 def _group_of(docs: np.ndarray, groups: int) -> np.ndarray:
     return (mix(docs.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
+def _marks(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """One value per window and document, to find a window again among the few of its group of documents."""
+    return mix(mix(keys) + mix(docs.astype(np.uint64)))
+
+
 def _by_group(keys: np.ndarray, docs: np.ndarray, groups: int) -> pa.Table:
-    group = _group_of(docs, groups)
-    order = np.argsort(group, kind="stable")
-    return _cut("group", group[order], keys[order], docs[order])
+    group, marks = _group_of(docs, groups), _marks(keys, docs)
+    order = np.lexsort((marks, group))
+    return _cut("group", group[order], marks=marks[order])
 
 
-def _later(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs sorted by key and document, and which of them have a smaller document with the same key."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
+def _later(keys: np.ndarray, more: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the distinct windows of each document are: those of a window's smallest document, and all others."""
+    order = np.lexsort((docs, more, keys))
+    keys, more, docs = keys[order], more[order], docs[order]
     new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    once = new.copy()
-    once[1:] |= docs[1:] != docs[:-1]
-    return keys[once], docs[once], ~new[once]
+    new[1:] = (keys[1:] != keys[:-1]) | (more[1:] != more[:-1])
+    again = ~new
+    again[1:] &= docs[1:] != docs[:-1]
+    return order[new], order[again]
 
 
 def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int = WINDOW) -> DataFrame:
-    """Windows that also start in a document with a smaller id: ``group`` of documents, packed ``keys`` and ``docs``.
+    """Windows that also start in a document with a smaller id: ``group`` of documents and packed ``marks``.
 
     Of equal windows in one slice of a task only the smallest document's goes
     on, so however common a passage is, few of its copies meet. Those already
@@ -144,22 +161,26 @@ def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for low, data, offsets in slices(batch["text"], SLICE):
                 words = find_words(data, offsets, NOT_SPACE, lower=False)
-                keys, starts = window_keys(words, window)
+                places, _ = window_keys(words, window)
+                keys, more, starts = window_hashes(words, window)
                 docs = ids[low + np.searchsorted(words.first, starts, side="right") - 1].astype(np.int64)
-                keys, docs, later = _later(keys, docs)
-                part = ((keys[~later] >> np.uint64(36)) * np.uint64(parts) >> np.uint64(28)).astype(np.int64)
-                yield from _cut("part", part, keys[~later], docs[~later]).append_column("group", pa.nulls(len(np.unique(part)), pa.int64())).to_batches()
+                first, later = _later(keys, more, docs)
+                part = ((places >> np.uint64(36)) * np.uint64(parts) >> np.uint64(28)).astype(np.int64)
+                first = first[np.argsort(part[first], kind="stable")]
+                new = _cut("part", part[first], keys=keys[first], more=more[first], docs=docs[first])
                 known = _by_group(keys[later], docs[later], groups)
-                yield from known.add_column(0, "part", pa.array(known["group"].to_numpy() % parts)).select(["part", "keys", "docs", "group"]).to_batches()
+                known = known.append_column("part", pa.array(known["group"].to_numpy() % parts))
+                yield from pa.concat_tables([new, known], promote_options="default").select(["part", "keys", "more", "docs", "group", "marks"]).to_batches()
 
     def compare(table: pa.Table) -> pa.Table:
         known = table["group"].is_valid()
         new = table.filter(pc.invert(known))
-        keys, docs, later = _later(_unpacked(new["keys"], np.uint64), _unpacked(new["docs"], np.int64))
-        return pa.concat_tables([table.filter(known).select(["group", "keys", "docs"]), _by_group(keys[later], docs[later], groups)])
+        keys, more, docs = _unpacked(new["keys"], np.uint64), _unpacked(new["more"], np.uint64), _unpacked(new["docs"], np.int64)
+        _, later = _later(keys, more, docs)
+        return pa.concat_tables([table.filter(known).select(["group", "marks"]), _by_group(keys[later], docs[later], groups)])
 
-    return (documents.mapInArrow(file, "part long, keys binary, docs binary, group long").groupBy("part")
-            .applyInArrow(compare, "group long, keys binary, docs binary"))
+    return (documents.mapInArrow(file, "part long, keys binary, more binary, docs binary, group long, marks binary").groupBy("part")
+            .applyInArrow(compare, "group long, marks binary"))
 
 
 def _kept(words: Words, removed: np.ndarray, texts: int) -> list[bytes]:
@@ -195,22 +216,27 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, digest: bool = F
     kept = ("kept_sha256", pa.string()) if digest else ("kept", pa.string())
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
-            ids = batch["doc_id"].fill_null(0).to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(_group_of(ids, groups)), batch["doc_id"], batch["text"]], names=["group", "doc_id", "text"])
+            ids, text = batch["doc_id"].fill_null(0).to_numpy(), batch["text"].fill_null("")
+            packed = pa.array([codec.compress(t.as_buffer(), asbytes=True) for t in text], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_group_of(ids, groups)), batch["doc_id"], packed, pc.binary_length(text).cast(pa.int64())],
+                                             names=["group", "doc_id", "text", "size"])
 
     def rewrite(texts: pa.Table, found: pa.Table) -> pa.Table:
-        keys, docs = _unpacked(found["keys"], np.uint64), _unpacked(found["docs"], np.int64)
-        known = np.unique(mix(keys) + mix(docs.astype(np.uint64)))
+        known = np.unique(_unpacked(found["marks"], np.uint64))
+        codec = pa.Codec("zstd")
+        whole = pa.array([codec.decompress(t.as_buffer(), n, asbytes=True) for t, n in zip(texts["text"], texts["size"].to_pylist(), strict=True)],
+                         pa.large_binary()).view(pa.large_string())
         ids, counts, gone, rest = texts["doc_id"].fill_null(0).to_numpy(), [], [], []
         valid = texts["doc_id"].is_valid().to_numpy()
-        for low, data, offsets in slices(texts["text"]):
+        for low, data, offsets in slices(whole):
             words = find_words(data, offsets, NOT_SPACE, lower=False)
-            own, starts = window_keys(words, window)
+            own, starts = words.grams(window)
             row = low + np.searchsorted(words.first, starts, side="right") - 1
-            pair = mix(own) + mix(ids[row].astype(np.uint64))
-            at = np.searchsorted(known, pair)
-            hit = starts[(np.append(known, np.uint64(0))[at] == pair) & (at < len(known)) & valid[row]]
+            marks = _marks(own, ids[row])
+            at = np.searchsorted(known, marks)
+            hit = starts[(np.append(known, np.uint64(0))[at] == marks) & (at < len(known)) & valid[row]]
             cover = np.zeros(len(words.hashes) + 1, dtype=np.int32)
             np.add.at(cover, hit, 1)
             np.add.at(cover, hit + window, -1)
@@ -223,7 +249,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, digest: bool = F
         join = lambda x: pa.array(np.concatenate([np.empty(0, np.int64), *x]), pa.int64())
         return pa.table([texts["doc_id"], join(counts), join(gone), pa.array(rest, pa.string())], names=["doc_id", "n_words", "n_removed", kept[0]])
 
-    grouped = documents.mapInArrow(group, "group long, doc_id long, text string")
+    grouped = documents.mapInArrow(group, "group long, doc_id long, text binary, size long")
     return (grouped.groupBy("group").cogroup(repeats.groupBy("group"))
             .applyInArrow(rewrite, f"doc_id long, n_words long, n_removed long, {kept[0]} string"))
 

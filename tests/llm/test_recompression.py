@@ -54,6 +54,17 @@ def test_documents(spark):
     assert result(df) == expected([(r.doc_id, r.text) for r in df.collect()])
 
 
+def test_different_windows_filed_under_one_key_stay(spark):
+    texts = [f"the cat sat on the mat and saw the dog run to {last}" for last in ("n32449", "n1126799")]
+    keys = []
+    for text in texts:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        keys.append(recompression.window_keys(find_words(data, np.array([0, len(data)]), NOT_SPACE, lower=False))[0].tolist())
+    assert keys[0] == keys[1] and len(keys[0]) == 1
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[1])]
+    assert result(spark.createDataFrame(rows, SCHEMA).repartition(3)) == [(1, 13, 0, texts[0]), (2, 13, 0, texts[1]), (3, 13, 13, "")]
+
+
 def test_equal_windows_get_equal_keys_from_high_symbols():
     rng = random.Random(9)
     passage = [f"p{rng.randrange(500)}" for _ in range(60)]
