@@ -34,28 +34,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = {"article", "main"}
-_NO_TEXT = set("head nav footer aside form menu button select dialog".split())
+_NO_TEXT = set("head nav footer aside menu button select dialog".split())
 # Words in class, id and role attributes that mark text beside the article.
 _BESIDE = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
 disqus dialog footer form menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# First words of names that tell what a page has around the element, such as has-sidebar.
+_LAYOUT = {"has", "no", "with", "without"}
 
 
 def blocks(page: str) -> list[tuple[str, bool, str]]:
     """The blocks of text of a page in order: element path, whether it stands in an article, and text.
 
     Text beside the article by its element or by the names it carries is left
-    out. Unclosed elements end with the element around them.
+    out. Names do not count on the body or around an article, nor on a page
+    without articles that would lose all its text by them. Unclosed elements
+    end with the element around them.
     """
-    found: list[tuple[str, bool, str]] = []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, in an article, beside it
+    found: list[tuple[str, bool, str, int]] = []
+    open_tags: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]  # tag, path, in an article, beside it, innermost of named
+    named, around = [0], {0}  # elements beside the article by name, each with the one around it; those around an article
     text: list[str] = []
 
     def flush() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words and not open_tags[-1][3]:
-            found.append((open_tags[-1][1], open_tags[-1][2], words))
+            found.append((open_tags[-1][1], open_tags[-1][2], words, open_tags[-1][4]))
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -72,20 +77,34 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
                         del open_tags[i:]
                         break
             continue
-        names = {w for n in _NAMES.finditer(m[4]) for w in re.findall("[a-z]+", (n[1] or n[2] or n[3] or "").lower())}
-        if tag in _INLINE and not names & _BESIDE:
+        each = [re.findall("[a-z]+", name) for n in _NAMES.finditer(m[4]) for name in (n[1] or n[2] or n[3] or "").lower().split()]
+        names = {w for name in each for w in name}
+        telling = {w for name in each if name and name[0] not in _LAYOUT for w in name} if tag not in ("html", "body") else set()
+        if tag in _INLINE and not telling & _BESIDE:
             continue
         flush()
         if tag in _VOID or m[4].endswith("/"):
             continue
         if open_tags[-1][0] == tag and tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") or open_tags[-1][0] == "p" and tag not in _INLINE:
             open_tags.pop()
-        _, path, inside, beside = open_tags[-1]
-        beside = beside or tag in _NO_TEXT or bool(names & _BESIDE) or not inside and (tag == "header" or "header" in names)
-        open_tags.append((tag, f"{path}/{'.'.join([tag, *sorted(names)])}", inside or tag in _MAIN, beside))
+        _, path, inside, beside, name = open_tags[-1]
+        beside = beside or tag in _NO_TEXT or not inside and tag == "header"
+        if tag == "form" or telling & _BESIDE or not inside and "header" in telling and tag not in _MAIN:
+            named.append(name)
+            name = len(named) - 1
+        elif tag in _MAIN and not inside and not beside:
+            outer = name
+            while outer not in around:
+                around.add(outer)
+                outer = named[outer]
+        open_tags.append((tag, f"{path}/{'.'.join([tag, *sorted(names)])}", inside or tag in _MAIN, beside, name))
     text.append(page[at:])
     flush()
-    return found
+    out = [False]
+    for i, outer in enumerate(named[1:], 1):
+        out.append(out[outer] or i not in around)
+    kept = [b[:3] for b in found if not out[b[3]]]
+    return kept if kept or any(inside for _, inside, _, _ in found) else [b[:3] for b in found]
 
 
 def host_of(url: str) -> str:

@@ -8,7 +8,7 @@ from html import unescape
 
 from tests.conftest import data_dir
 
-from katalo.llm.page_text import main_text
+from katalo.llm.page_text import blocks, main_text
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -48,3 +48,11 @@ def test_site_tree_finds_what_repeats(spark):
     found = result(spark.createDataFrame(rows, SCHEMA))
     assert all(found[i] == " ".join([f"Story {i} begins"] + [f"More of {i}"] * (i % 4)) for i in range(40))
     assert found[99] == "Home News Story 1 begins All rights 1"  # the only page of its host
+
+
+def test_names_around_the_article_do_not_drop_it():
+    texts = lambda page: [text for _, _, text in blocks(page)]
+    assert texts('<body class="home has-sidebar"><div class=ad>Buy</div><article>Story</article></body>') == ["Story"]
+    assert texts('<body class="widget"><form id=form><div class="content share"><article>Story<p class=ad>Buy</p></article></div></form>') == ["Story"]
+    assert texts('<div class="content no-comments">Story</div><div class=comments>First!</div>') == ["Story"]
+    assert texts('<div class="search page">Story</div>') == ["Story"]
