@@ -118,20 +118,21 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, marked, texts, nodes = [], [], [], []
+            hosts, contents, marked, texts, nodes = [], [], [], [], []
             for url, page in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 found = blocks(page or "")
                 main = any(inside for _, inside, _ in found)
                 count = Counter(path for path, _, _ in found)
                 hosts.append(host_of(url or ""))
+                contents.append(number("\n".join(f"{path} {text}" for path, _, text in found)))
                 marked.append(main)
                 texts.append([{"branch": number(path), "text": text} for path, inside, text in found if inside or not main])
                 nodes.append([{"branch": number(path), "content": number(text), "blocks": count[path]} for path, _, text in found])
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(marked, pa.bool_()),
-                                              pa.array(texts, kind), pa.array(nodes, tree)], names=["page_id", "url", "host", "marked", "texts", "nodes"])
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(marked, pa.bool_()),
+                                              pa.array(texts, kind), pa.array(nodes, tree)], names=["page_id", "url", "host", "page", "marked", "texts", "nodes"])
 
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), *(F.col(c).cast("string").alias(c) for c in ("url", "html")))
-            .mapInArrow(rows, "page_id long, url string, host string, marked boolean, texts array<struct<branch: long, text: string>>, "
+            .mapInArrow(rows, "page_id long, url string, host string, page long, marked boolean, texts array<struct<branch: long, text: string>>, "
                               "nodes array<struct<branch: long, content: long, blocks: long>>"))
 
 
@@ -142,8 +143,10 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
     entropy ``log n / log m``; content importance is one less the mean over a
     branch's texts. Presentation importance is the entropy, to the base ``m``,
     of how many blocks the branch has on a page. A host's only page is
-    important as a whole.
+    important as a whole. Pages of a host with the same content, such as one
+    page under several addresses, count once.
     """
+    parsed = parsed.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
     pages = parsed.groupBy("host").agg(F.count("*").alias("pages"))
     nodes = parsed.select("host", F.inline(F.array_distinct("nodes")))
     base = F.log(F.greatest("pages", F.lit(2)))

@@ -56,3 +56,8 @@ def test_names_around_the_article_do_not_drop_it():
     assert texts('<body class="widget"><form id=form><div class="content share"><article>Story<p class=ad>Buy</p></article></div></form>') == ["Story"]
     assert texts('<div class="content no-comments">Story</div><div class=comments>First!</div>') == ["Story"]
     assert texts('<div class="search page">Story</div>') == ["Story"]
+
+
+def test_copies_of_a_page_count_once(spark):
+    rows = [(i, f"http://a.example/story?utm_source={i}", "<div><p>Story</p><p>More</p></div>") for i in range(20)]
+    assert set(result(spark.createDataFrame(rows, SCHEMA)).values()) == {"Story More"}
