@@ -3,8 +3,9 @@
 All pages of a host are merged into one tree of element paths. A branch is
 important if its blocks differ from page to page: in what they say (content)
 and in how many of them stand there (presentation). Menus and notices repeat,
-articles do not. Text that a page itself marks as its article is kept and all
-around it dropped; a page without such marks loses its low-importance branches.
+articles do not. Every page loses its low-importance branches, and single texts
+that stand on most pages of the site. Where a page marks its article, this
+raises the importance of the branches inside, most on sites of few pages.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from katalo.llm.storage import stored
+from katalo.llm.storage import small, stored
 from katalo.sources.tables import table_path
 
 LEAST_IMPORTANCE = 0.4
 CONTENT_SHARE = 0.9
 """Part of a branch's importance that comes from its content, the rest from its presentation."""
+ARTICLE_MARK = 1.5
+"""Weight of an article mark, against the logarithm of the site's number of pages."""
+NOTICE_PAGES = 8
+"""From so many pages on, a text on more than half of them is a notice wherever it stands."""
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
@@ -112,53 +117,62 @@ def host_of(url: str) -> str:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    kind = pa.list_(pa.struct([("branch", pa.int64()), ("text", pa.string())]))
-    tree = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("blocks", pa.int64())]))
+    kind = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("text", pa.string())]))
+    tree = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("blocks", pa.int64()), ("marked", pa.bool_())]))
     number = lambda s: xxhash.xxh64_intdigest(s) - (1 << 63)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, contents, marked, texts, nodes = [], [], [], [], []
+            hosts, contents, texts, nodes = [], [], [], []
             for url, page in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 found = blocks(page or "")
-                main = any(inside for _, inside, _ in found)
                 count = Counter(path for path, _, _ in found)
                 hosts.append(host_of(url or ""))
                 contents.append(number("\n".join(f"{path} {text}" for path, _, text in found)))
-                marked.append(main)
-                texts.append([{"branch": number(path), "text": text} for path, inside, text in found if inside or not main])
-                nodes.append([{"branch": number(path), "content": number(text), "blocks": count[path]} for path, _, text in found])
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(marked, pa.bool_()),
-                                              pa.array(texts, kind), pa.array(nodes, tree)], names=["page_id", "url", "host", "page", "marked", "texts", "nodes"])
+                own = [(number(path), number(f"{path} {text}")) for path, _, text in found]
+                texts.append([{"branch": b, "content": c, "text": text} for (b, c), (_, _, text) in zip(own, found, strict=True)])
+                nodes.append([{"branch": b, "content": c, "blocks": count[path], "marked": inside} for (b, c), (path, inside, _) in zip(own, found, strict=True)])
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(contents, pa.int64()),
+                                              pa.array(texts, kind), pa.array(nodes, tree)], names=["page_id", "url", "host", "page", "texts", "nodes"])
 
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), *(F.col(c).cast("string").alias(c) for c in ("url", "html")))
-            .mapInArrow(rows, "page_id long, url string, host string, page long, marked boolean, texts array<struct<branch: long, text: string>>, "
-                              "nodes array<struct<branch: long, content: long, blocks: long>>"))
+            .mapInArrow(rows, "page_id long, url string, host string, page long, texts array<struct<branch: long, content: long, text: string>>, "
+                              "nodes array<struct<branch: long, content: long, blocks: long, marked: boolean>>"))
 
 
-def branch_importance(parsed: DataFrame) -> DataFrame:
-    """``importance`` from 0 to 1 of every ``host`` and ``branch``.
+def site_trees(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``host``, ``pages`` and ``nodes`` of the distinct pages: the number of pages, and every block's place in the tree.
+
+    Pages of a host with the same content, such as one page under several
+    addresses, count once.
+    """
+    distinct = parsed.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
+    return distinct.groupBy("host").agg(F.count("*").alias("pages")), distinct.select("host", "nodes")
+
+
+def low_branches(parsed: DataFrame) -> DataFrame:
+    """``host`` and ``low``, the branches and single texts that belong to the site and not to an article.
 
     With ``m`` pages of a host, a text that stands on ``n`` of them has the
     entropy ``log n / log m``; content importance is one less the mean over a
     branch's texts. Presentation importance is the entropy, to the base ``m``,
     of how many blocks the branch has on a page. A host's only page is
-    important as a whole. Pages of a host with the same content, such as one
-    page under several addresses, count once.
+    important as a whole.
     """
-    parsed = parsed.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
-    pages = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    nodes = parsed.select("host", F.inline(F.array_distinct("nodes")))
+    pages, trees = site_trees(parsed)
     base = F.log(F.greatest("pages", F.lit(2)))
-    content = (nodes.groupBy("host", "branch", "content").agg(F.count("*").alias("n")).join(pages, "host")
-               .groupBy("host", "branch").agg((1 - F.avg(F.log("n") / base)).alias("content"), F.first("pages").alias("pages")))
-    shapes = parsed.select("host", F.explode(F.array_distinct(F.transform("nodes", lambda n: F.struct(n["branch"].alias("branch"), n["blocks"].alias("blocks"))))).alias("s"))
+    texts = (trees.select("host", F.inline(F.array_distinct("nodes"))).groupBy("host", "branch", "content")
+             .agg(F.count("*").alias("n"), F.first("marked").alias("marked")).join(pages, "host"))
+    content = texts.groupBy("host", "branch").agg((1 - F.avg(F.log("n") / base)).alias("content"), F.first("pages").alias("pages"), F.first("marked").alias("marked"))
+    shapes = trees.select("host", F.explode(F.array_distinct(F.transform("nodes", lambda n: F.struct(n["branch"].alias("branch"), n["blocks"].alias("blocks"))))).alias("s"))
     shapes = shapes.groupBy("host", "s.branch", "s.blocks").agg(F.count("*").alias("n"))
     shape = (shapes.groupBy("host", "branch").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("logs"))
              .select("host", "branch", (F.log("total") - F.col("logs") / F.col("total")).alias("entropy")))
     both = CONTENT_SHARE * F.col("content") + (1 - CONTENT_SHARE) * F.least(F.lit(1.0), F.col("entropy") / base)
-    return (content.join(shape, ["host", "branch"])
-            .select("host", "branch", F.when(F.col("pages") > 1, both).otherwise(1.0).alias("importance")))
+    importance = F.when(F.col("marked"), (both * base + ARTICLE_MARK) / (base + ARTICLE_MARK)).otherwise(both)
+    branches = content.join(shape, ["host", "branch"]).where((F.col("pages") > 1) & (importance < LEAST_IMPORTANCE)).select("host", "branch")
+    notices = texts.where((F.col("pages") >= NOTICE_PAGES) & (2 * F.col("n") > F.col("pages"))).select("host", "content")
+    return branches.union(notices).groupBy("host").agg(F.collect_set("branch").alias("low"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -171,13 +185,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     without a url form one site.
     """
     parsed = stored(_parsed(pages), "page-blocks")
-    low = (branch_importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE)
-           .groupBy("host").agg(F.collect_set("branch").alias("low")))
-    text = lambda kept: F.array_join(F.transform(kept, lambda b: b["text"]), " ")
-    marked = parsed.where("marked").select("page_id", "url", text(F.col("texts")).alias("text"))
-    low_free = F.filter("texts", lambda b: ~F.array_contains(F.coalesce("low", F.array().cast("array<long>")), b["branch"]))
-    others = parsed.where("not marked").join(low, "host", "left").select("page_id", "url", text(low_free).alias("text"))
-    return marked.unionByName(others).withColumn("n_chars", F.length("text").cast("long"))
+    low = small(stored(low_branches(parsed), "page-branches"))
+    site = F.coalesce("low", F.array().cast("array<long>"))
+    kept = F.filter("texts", lambda b: ~F.array_contains(site, b["branch"]) & ~F.array_contains(site, b["content"]))
+    text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
+    return parsed.join(low, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,11 @@ def test_names_around_the_article_do_not_drop_it():
 def test_copies_of_a_page_count_once(spark):
     rows = [(i, f"http://a.example/story?utm_source={i}", "<div><p>Story</p><p>More</p></div>") for i in range(20)]
     assert set(result(spark.createDataFrame(rows, SCHEMA)).values()) == {"Story More"}
+
+
+def test_site_tree_applies_to_marked_pages(spark):
+    page = "<article><h1>Title {0}</h1><p>Story {0}</p><p>Subscribe now</p><div>Rate this</div></article>"
+    teasers = "<div><p>Long story {0}</p></div><article>Teaser</article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(20)] + [(100 + i, "http://b.example/", teasers.format(i)) for i in range(20)]
+    found = result(spark.createDataFrame(rows, SCHEMA))
+    assert all(found[i] == f"Title {i} Story {i}" and found[100 + i] == f"Long story {i}" for i in range(20))
