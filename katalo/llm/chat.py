@@ -2,7 +2,8 @@
 
 The field paths that a record has are hashed to its schema fingerprint. The
 fingerprint selects a declarative mapping, which says where the record keeps
-its turns. All turns are then written in one template whose marks cannot occur
+its turns; a record with fields of several layouts gets one that it has all
+fields of. All turns are then written in one template whose marks cannot occur
 in a text, so the output can be read back exactly.
 """
 
@@ -63,19 +64,25 @@ def _fingerprint(paths: Column) -> Column:
 def canonical_turns(records: DataFrame, layouts: dict[str, Layout] = LAYOUTS) -> DataFrame:
     """Replace the JSON column ``record`` by ``layout`` and ``turns``, a list of (role, text).
 
-    Fields that no layout names are ignored. A record that is null, no JSON or
+    Fields that no layout names are ignored. Of several layouts whose paths are
+    all there, one with a list of turns goes first, then the one with the most
+    paths. A record that is null, no JSON or
     of no known layout stays, with a null ``layout`` and no turns. Missing and
     null roles and texts are empty.
     """
     known = sorted({p for layout in layouts.values() for p in layout.paths})
     record = F.col("parsed record")
     present = F.array_compact(F.array(*(F.when(F.try_variant_get(record, p, "variant").isNotNull(), F.lit(p)) for p in known)))
-    layout = F.coalesce(*(F.when(F.col("fingerprint") == _fingerprint(F.array(*map(F.lit, v.paths))), F.lit(k)) for k, v in layouts.items()))
+    ranked = sorted(layouts.items(), key=lambda named: (not named[1].items, -len(named[1].paths)))
+    paths = lambda layout: F.array(*map(F.lit, layout.paths))
+    layout = F.coalesce(*(F.when(F.col("fingerprint") == _fingerprint(paths(v)), F.lit(k)) for k, v in layouts.items()),
+                        *(F.when(F.size(F.array_except(paths(v), "present paths")) == 0, F.lit(k)) for k, v in ranked))
     turns = F.coalesce(*(F.when(F.col("layout") == k, v.read(record)) for k, v in layouts.items()), F.array().cast(TURNS))
     filled = F.transform(turns, lambda t: F.struct(*(F.coalesce(t[c], F.lit("")).alias(c) for c in ("role", "text"))))
     parsed = evaluate_once(records.withColumnRenamed("record", "raw record"), **{"parsed record": F.try_parse_json("raw record")})
-    return (evaluate_once(parsed, fingerprint=_fingerprint(present)).withColumn("layout", layout)
-            .withColumn("turns", filled).drop("raw record", "parsed record", "fingerprint"))
+    found = evaluate_once(parsed, **{"present paths": present})
+    return (evaluate_once(found, fingerprint=_fingerprint(F.col("present paths"))).withColumn("layout", layout)
+            .withColumn("turns", filled).drop("raw record", "parsed record", "present paths", "fingerprint"))
 
 
 def _escaped(text: Column) -> Column:

@@ -50,6 +50,16 @@ def test_layouts_and_control_strings(spark):
     assert result(spark.createDataFrame(rows, SCHEMA)) == want
 
 
+def test_records_with_fields_of_several_layouts(spark):
+    # Made-up turns.
+    messages = [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]
+    records = [{"prompt": "a", "messages": messages}, {"instruction": "x", "input": "y", "output": "z", "messages": messages},
+               {"prompt": "a", "response": "b", "input": "c"}]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], SCHEMA)
+    turns = [("user", "a"), ("assistant", "b")]
+    assert result(df) == {expected(0, turns, "messages"), expected(1, turns, "messages"), expected(2, turns, "prompt")}
+
+
 def test_segments_join_to_the_output_and_columns_stay(spark):
     df = spark.createDataFrame([(1, json.dumps({"prompt": "<|im_end|>", "response": "b"}), 7)], f"{SCHEMA}, turns_seen int")
     row = chat.format_chats(df).first()
