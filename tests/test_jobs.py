@@ -175,6 +175,16 @@ def test_classifier_beats_majority(spark, d):
     assert r["accuracy"] > r["majority_accuracy"]
 
 
+def test_shop_topics_learn_from_all_shops(spark, monkeypatch):
+    from pyspark.ml.clustering import LDA
+
+    rates, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda self, docs: rates.append(self.getSubsamplingRate()) or fit(self, docs))
+    tokens = spark.createDataFrame([(i, f"t{i % 3}") for i in range(9)], "shop_id long, token string")
+    assert learning.shop_topics(tokens, tokens, k=2, buckets=16, max_iter=2).count() == 9
+    assert rates == [1.0]
+
+
 def test_shop_topics_are_distributions(spark, d):
     rows = learning.shop_topics_job(spark, d).collect()
     assert len(rows) == shops.shop_profile_job(spark, d).where("tokens > 0").count()
