@@ -168,3 +168,21 @@ def sequence_hash(hashes: np.ndarray) -> np.ndarray:
     for h in hashes:
         value = value * _GRAM_BASE + h
     return mix(value + np.uint64(len(hashes)))
+
+
+def joined_words(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text that ``kept`` marks, joined by one space: the bytes of all texts and their offsets."""
+    start, end = words.start[kept], words.end[kept]
+    counts = np.concatenate([[0], np.cumsum(kept)])[words.first]
+    length = end - start + 1
+    length[counts[1:][np.diff(counts) > 0] - 1] -= 1  # no space after a text's last word
+    ends = np.concatenate([[0], np.cumsum(length)])
+    change = np.zeros(len(words.data) + 1, dtype=np.int8)
+    change[start] = 1
+    np.subtract.at(change, end, 1)
+    out = np.full(ends[-1], 0x20, dtype=np.uint8)
+    place = np.ones(len(out), dtype=bool)
+    space = ends[1:] - 1
+    place[space[length > end - start]] = False
+    out[place] = words.data[np.cumsum(change[:-1], dtype=np.int8).astype(bool)]
+    return out, ends[counts]
