@@ -1,10 +1,11 @@
-"""Shortest distance from every node of a parent graph to a root, by breadth-first levels."""
+"""Walks over a parent graph: the distance of every node to a root, and everything that leads up to a node."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
 from katalo.session import checkpoint_dir
+from katalo.sources.sinks import through_scratch
 
 
 def depth_to_root(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,3 +55,51 @@ def depth_to_root(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.coalesce("parents", F.lit(0)).cast("bigint").alias("parents"),
         )
     )
+
+
+def _joined(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Pairs that lead from ``below`` in one table to ``above`` in the other."""
+    return (first.select("below", F.col("above").alias("middle"))
+            .join(then.select(F.col("below").alias("middle"), "above"), "middle").select("below", "above"))
+
+
+def _cycle_names(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``name`` for nodes that lead to each other: the smallest of those that a node shares a cycle with."""
+    back = pairs.select(F.col("above").alias("below"), F.col("below").alias("above"))
+    return (pairs.join(back, ["below", "above"]).groupBy(F.col("below").alias("node"))
+            .agg(F.min("above").alias("name")).select("node", F.least("node", "name").alias("name")))
+
+
+def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    new = names.select(F.col("node").alias(column), F.col("name").alias("_name"))
+    return df.join(new, column, "left").withColumn(column, F.coalesce("_name", column)).select(*df.columns)
+
+
+def subtrees(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who belongs to one cycle, and what leads up to what.
+
+    ``nodes`` has the column ``node`` without repeats, ``edges`` are ``(child,
+    parent)`` pairs. Returns ``groups`` (``node``, ``group``: one number for all
+    nodes of a cycle, or the node itself) and ``pairs`` (``below``, ``above``),
+    every two different groups of which the first leads up to the second, once.
+
+    Each round doubles the number of edges on the way, so a hierarchy of ``n``
+    levels takes about ``log2(n)`` rounds, and a pair found on one way is not
+    found again on it. As soon as a group leads to itself, the members of all
+    cycles found so far become one node each; the pairs known then are the edges
+    to go on with. The result has one row per group and group above it, which
+    exact counts of distinct things in subtrees need.
+    """
+    groups = through_scratch(nodes.select("node", F.col("node").alias("group")), "groups")
+    pairs = through_scratch(edges.where("child <> parent").select(F.col("child").alias("below"), F.col("parent").alias("above")).distinct(), "edges")
+    steps = pairs  # joined by as many edges as a round has reached
+    while not steps.isEmpty():
+        pairs = through_scratch(pairs.union(_joined(steps, pairs)).distinct(), "pairs")
+        if pairs.where("below = above").isEmpty():
+            steps = through_scratch(_joined(steps, steps).distinct(), "steps")
+            continue
+        names = through_scratch(_cycle_names(pairs), "names")
+        groups = through_scratch(_renamed(groups, "group", names), "groups")
+        pairs = through_scratch(_renamed(_renamed(pairs, "below", names), "above", names).where("below <> above").distinct(), "edges")
+        steps = pairs
+    return groups, pairs

@@ -8,8 +8,8 @@ from katalo.operators import hierarchy
 from katalo.functions.text import dump_day
 from katalo.operators.records import category_parse, category_records, category_rejects
 from katalo.plans import inputs
-from katalo.session import checkpoint_dir
 from katalo.plans.reference_sql import CATEGORY_FIELDS, JAVA_LOWER, STRICT_INT, STRIP
+from katalo.sources.sinks import through_scratch
 
 
 def category_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +49,51 @@ def category_label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFram
     return label_conflicts(category_records(inputs.category_lines(spark, data_dir)))
 
 
-def category_depths(records: DataFrame) -> DataFrame:
-    """Distance of every category to a root, the smallest root at that distance, and its parent count."""
-    checkpoint_dir(records.sparkSession)
-    pairs = records.select("category_id", "parent_id").distinct().checkpoint()
+def category_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every category once (``node``), and the distinct ``(child, parent)`` pairs; 0 and the category itself are no parents."""
+    pairs = through_scratch(records.select("category_id", "parent_id").distinct(), "category-pairs")
     edges = pairs.where((F.col("parent_id") != 0) & (F.col("parent_id") != F.col("category_id"))).select(
         F.col("category_id").alias("child"), F.col("parent_id").alias("parent")
     )
     nodes = pairs.select(F.explode(F.array("category_id", "parent_id")).alias("node"), "category_id").where(
         (F.col("node") != 0) | (F.col("category_id") == 0)
     ).select("node").distinct()
-    return hierarchy.depth_to_root(nodes, edges).withColumnRenamed("node", "category_id")
+    return nodes, edges
+
+
+def category_depths(records: DataFrame) -> DataFrame:
+    """Distance of every category to a root, the smallest root at that distance, and its parent count."""
+    return hierarchy.depth_to_root(*category_graph(records)).withColumnRenamed("node", "category_id")
 
 
 def category_depths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_depths(category_records(inputs.category_lines(spark, data_dir)))
 
 
+def subtree_totals(records: DataFrame) -> DataFrame:
+    """Categories, lines and distinct shops of every category together with everything below it.
+
+    What is below on several ways counts once, and all members of a cycle have
+    the same totals. Categories that are only named as parents have a row too.
+    Lines are first counted per category and shop.
+    """
+    counts = through_scratch(records.groupBy("category_id", "shop_id").agg(F.count(F.lit(1)).alias("lines")), "category-shops")
+    groups, pairs = hierarchy.subtrees(*category_graph(records))
+    reach = pairs.union(groups.select("group", "group").distinct())
+    per_shop = (counts.join(groups.withColumnRenamed("node", "category_id"), "category_id")
+                .groupBy(F.col("group").alias("below"), "shop_id").agg(F.sum("lines").alias("lines")))
+    members = groups.groupBy(F.col("group").alias("below")).agg(F.count(F.lit(1)).alias("categories"))
+    sizes = reach.join(members, "below").groupBy(F.col("above").alias("group")).agg(F.sum("categories").alias("categories"))
+    lines = (reach.join(per_shop, "below").groupBy(F.col("above").alias("group"), "shop_id").agg(F.sum("lines").alias("lines"))
+             .groupBy("group").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("shops")))
+    return groups.join(sizes, "group").join(lines, "group", "left").select(
+        F.col("node").alias("category_id"), "categories", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "shops")))
+
+
+def category_subtree_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subtree_totals(category_records(inputs.category_lines(spark, data_dir)))
+
+
 def record_history(lines: DataFrame) -> DataFrame:
     """Which parent and label each (shop, category) entry held from which dump day to which.
 
@@ -140,3 +168,14 @@ SELECT n.node AS category_id, rt.depth::INTEGER AS depth, rt.root AS root_id,
        coalesce(par.parents, 0)::BIGINT AS parents
 FROM nodes n LEFT JOIN rt USING (node) LEFT JOIN par USING (node)
 """
+
+CATEGORY_SUBTREE_TOTALS_SQL = _PARSE_SQL.replace("WITH p AS", "WITH RECURSIVE p AS") + """
+, nodes AS (SELECT category_id AS node FROM rec UNION SELECT parent_id FROM rec WHERE parent_id <> 0),
+reach(below, above) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.below, e.parent_id FROM reach r JOIN rec e ON e.category_id = r.above AND e.parent_id <> 0)
+SELECT above AS category_id, count(DISTINCT below)::BIGINT AS categories, count(rec.line_id)::BIGINT AS lines,
+       count(DISTINCT shop_id)::BIGINT AS shops
+FROM reach LEFT JOIN rec ON rec.category_id = below GROUP BY above
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from katalo.session import scratch_path
+
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -58,13 +60,32 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "label", value
 
 
 def write_record_file(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Write (64-bit integer key, text value) records as a Hadoop SequenceFile of ``LongWritable``/``Text``."""
-    pairs = df.select(F.col(key).cast("long"), F.col(value).cast("string")).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(
-        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    """Write (64-bit integer key, text value) records as a Hadoop SequenceFile of ``LongWritable``/``Text``.
+
+    The rows go from the JVM to the file. Through Python, keys that fit 32 bits
+    would become ``IntWritable``. A null key or value fails the job.
+    """
+    jvm = df.sparkSession.sparkContext._jvm
+    encoders, tag, writable = jvm.org.apache.spark.sql.Encoders, jvm.scala.reflect.ClassTag, jvm.org.apache.spark.WritableFactory
+    filled = df.select(*(F.coalesce(F.col(c).cast(kind), F.raise_error(F.lit(f"null {c}"))) for c, kind in ((key, "long"), (value, "string"))))
+    pairs = getattr(filled._jdf, "as")(encoders.tuple(encoders.LONG(), encoders.STRING())).rdd()
+    text = tag.apply(jvm.java.lang.Class.forName("java.lang.String"))
+    (jvm.org.apache.spark.rdd.RDD
+     .rddToSequenceFileRDDFunctions(pairs, tag.Long(), text, writable.longWritableFactory(), writable.stringWritableFactory())
+     .saveAsSequenceFile(path, jvm.scala.Option.empty()))
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write a typed result as a Parquet table, replacing an earlier run's output at ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def through_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared scratch space and read it back.
+
+    What follows reads the rows instead of computing them again, also after an
+    executor is lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

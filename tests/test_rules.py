@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import sys
 
 from pyspark.sql import functions as F
@@ -32,6 +33,37 @@ def test_depths_of_a_long_chain_a_cycle_and_two_roots(spark):
     assert got == want
 
 
+def plain_subtree_totals(records):
+    up = {}
+    for category, parent, _ in records:
+        up.setdefault(category, set()).update({parent} - {0, category})
+        if parent:
+            up.setdefault(parent, set())
+    below = {node: set() for node in up}
+    for node in up:
+        waiting, seen = [node], {node}
+        while waiting:
+            new = up[waiting.pop()] - seen
+            seen |= new
+            waiting += new
+        for above in seen:
+            below[above].add(node)
+    own = lambda node: [shop for category, _, shop in records if category in below[node]]
+    return {node: (len(below[node]), len(own(node)), len(set(own(node)))) for node in up}
+
+
+def test_subtree_totals_with_shared_children_and_cycles(spark):
+    pick = random.Random(4)
+    chain = [(i, i - 1, i % 3) for i in range(2, 40)]
+    ring = [(i, 50 + (i - 49) % 17, 9) for i in range(50, 67)]
+    crossed = [(70, 71, 1), (71, 70, 2), (71, 72, 1), (72, 73, 1), (73, 72, 1), (73, 70, 4), (1, 70, 5), (70, 0, 6), (99, 99, 1), (0, 0, 3)]
+    for records in (chain, ring, chain + ring + crossed, [],
+                    *([(pick.randint(1, 25), pick.randint(0, 25), pick.randint(1, 5)) for _ in range(n)] for n in (12, 22, 30))):
+        rows = spark.createDataFrame([(i, *r, "") for i, r in enumerate(records)], "line_id long, category_id long, parent_id long, shop_id int, label string")
+        got = categories.subtree_totals(rows).collect()
+        assert {r.category_id: (r.categories, r.lines, r.shops) for r in got} == plain_subtree_totals(records) and len(got) == len({r.category_id for r in got})
+
+
 def test_child_counts_profile_and_conflicts(spark):
     lines = category_lines(spark, (2, 1, 7, "Tea Cup"), (3, 1, 7, "tea"), (3, 1, 8, "TEA"), (1, 1, 9, "tea"), (3, 0, 8, "mug"))
     records = categories.category_records(lines)

@@ -54,6 +54,17 @@ def test_sequence_file_refuses_wide_counts(spark):
         sinks.write_sequence_file(df, fresh("seq-wide"), "label", "cnt")
 
 
+def test_record_file_takes_keys_of_any_size(spark):
+    from katalo.sources.text import read_commodity_sequence_file
+
+    df = spark.createDataFrame([(1, "tea"), (-(2**63), ""), (2**31 - 1, "红色"), (2**31, "a\x01\nb"), (2**63 - 1, "cup")], "rec_key bigint, value string")
+    path = fresh("records")
+    sinks.write_record_file(df.repartition(3), path, "rec_key", "value")
+    assert sorted(tuple(r) for r in read_commodity_sequence_file(spark, path).collect()) == sorted(tuple(r) for r in df.collect())
+    with pytest.raises(Exception, match="null rec_key"):
+        sinks.write_record_file(df.union(spark.sql("SELECT CAST(NULL AS BIGINT), 'x'")), fresh("records"), "rec_key", "value")
+
+
 def test_skip_list_from_a_pattern_file(spark):
     from katalo.functions.patterns import load_skip_list, skip_list_from_text
     from katalo.sources.text import read_lines_numbered
