@@ -7,6 +7,7 @@ field 0 is the commodity id and fields 60-64 build the attribute path
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from katalo.operators.aggregate import concat_sorted_by_key
@@ -18,6 +19,7 @@ from katalo.operators.records import (
 )
 from katalo.plans import inputs
 from katalo.plans.reference_sql import STRICT_INT
+from katalo.sources.sinks import through_scratch
 
 
 def commodity_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,35 @@ def distinct_commodity_records_job(spark: SparkSession, data_dir: str) -> DataFr
     return distinct_records(inputs.commodity_dump(spark, data_dir))
 
 
+def attribute_sets(records: DataFrame, least_share: float = 0.01, least: int = 5) -> DataFrame:
+    """Sets of two or more category words (``attr60``, ``attr61``) that enough commodities have together.
+
+    Enough is both ``least`` commodities and ``least_share`` of all, those
+    without words included. ``lift`` compares the share with what independent
+    words would give. Sets come from a frequent-pattern tree; the words alone
+    are sets of one.
+    """
+    word = F.explode(F.array("attr60", "attr61"))
+    words = records.select("commodity_id", word.alias("word")).distinct().groupBy("commodity_id").agg(
+        F.collect_list(F.when(F.col("word") != "", F.col("word"))).alias("items"))
+    words = through_scratch(words, "commodity-words")
+    total = words.count()
+    need = max(least, -(-round(total * least_share * 1_000_000) // 1_000_000))
+    # Half a commodity less, as the share is multiplied by the total again and rounded up.
+    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (need - 0.5) / max(total, 1)), numPartitions=records.sparkSession.sparkContext.defaultParallelism)
+    found = sets.fit(words).freqItemsets.where(F.col("freq") >= need)
+    found = through_scratch(found.select(F.array_sort("items").alias("words"), F.col("freq").alias("support")), "word-sets")
+    single = found.where("size(words) = 1").select(F.col("words")[0].alias("word"), (F.col("support") / total).alias("alone"))
+    expected = (found.where("size(words) > 1").select("words", "support", F.explode("words").alias("word")).join(single, "word")
+                .groupBy("words", "support").agg(F.array_sort(F.collect_list("alone")).alias("alone")))
+    share = F.col("support") / total
+    return expected.select("words", "support", share.alias("share"), (share / F.aggregate("alone", F.lit(1.0), lambda a, b: a * b)).alias("lift"))
+
+
+def commodity_attribute_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribute_sets(commodity_records(inputs.commodity_dump(spark, data_dir)))
+
+
 # DuckDB reference SQL, restating the rules above; the tests compare the jobs with it.
 _PARSE_SQL = f"""
 WITH p AS (SELECT rec_key, value,

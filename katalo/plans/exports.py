@@ -84,6 +84,12 @@ def export_shop_documents(lines: DataFrame, out_dir: str, patterns: Sequence[str
     return docs, {**read.get, **accepted.get}
 
 
+def export_shop_chunks(lines: DataFrame, out_dir: str, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
+    """Write shop documents as a table of numbered chunks, and the bad-shop-id quarantine."""
+    sinks.write_table(shop_line_rejects(lines), os.path.join(out_dir, "shop_line_rejects"))
+    return _written(shops.document_chunks(shops.cleaned_shop_lines(lines, patterns), seg), os.path.join(out_dir, "shop_document_chunks"))
+
+
 def export_category_records(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write typed records and the quarantine."""
     parsed = category_parse(lines)
@@ -178,6 +184,11 @@ def shop_documents_unsegmented_run(spark: SparkSession, data_dir: str) -> DataFr
     return export_shop_documents(inputs.category_lines(spark, data_dir), scratch_path(spark, "shop-documents"), decor, None)[0]
 
 
+def shop_document_chunks_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
+    return export_shop_chunks(inputs.category_lines(spark, data_dir), scratch_path(spark, "shop-chunks"), decor, inputs.segmenter(spark, data_dir))
+
+
 def category_records_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_category_records(inputs.category_lines(spark, data_dir), scratch_path(spark, "category-records"))
 

@@ -16,15 +16,17 @@ from katalo.functions.segment import HAN, Segmenter
 from katalo.functions.text import code_points, field, join_tokens, scrub, trim_controls
 from katalo.operators.aggregate import concat_sorted_by_key, count_by
 from katalo.operators.project import evaluate_once
-from katalo.operators.ranking import position_within_groups, top_n_per_group
+from katalo.operators.ranking import position_within_groups, running_total_within_groups, top_n_per_group
 from katalo.operators.similarity import top_k_cosine
 from katalo.functions.text import fold_case, parse_int
 from katalo.operators.records import CATEGORY_ARITY, four_field_lines, shop_line_rejects, shop_lines, with_fields
 from katalo.plans import inputs
 from katalo.session import checkpoint_dir
 from katalo.plans.reference_sql import CATEGORY_FIELDS, SEGMENT_PATTERN, SHOP_LINES_CTES, STRICT_INT
+from katalo.sources.sinks import through_scratch
 
 SHARDS = 3
+CHUNK_TOKENS = 1000
 
 
 def cleaned_label(fields: str = "fields", patterns: Sequence[str] = (), case_sensitive: bool = False):
@@ -80,6 +82,31 @@ def documents_from_cleaned(cleaned: DataFrame, seg: Segmenter | None) -> DataFra
     return concat_sorted_by_key(cleaned.select("shop_id", piece.alias("piece")), "shop_id", "piece", "document")
 
 
+def document_chunks(cleaned: DataFrame, seg: Segmenter, size: int = CHUNK_TOKENS) -> DataFrame:
+    """The tokens of every shop document in numbered chunks of ``size``, from accepted lines with ``shop_id`` and cleaned ``label``.
+
+    A chunk's text is its tokens joined by spaces, and a shop's chunks joined by
+    spaces are its document. A shop without tokens has one empty chunk. No task
+    holds a whole document: running totals over the sorted pieces tell which
+    chunks each piece and its repeats fall into.
+    """
+    labels = cleaned.groupBy("shop_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    pieces = (evaluate_once(labels, tokens=seg("label")).groupBy("shop_id", join_tokens("tokens").alias("piece"), "tokens")
+              .agg(F.sum("n").alias("n")).withColumn("length", F.size("tokens") * F.col("n")))
+    placed = through_scratch(running_total_within_groups(pieces, "shop_id", ["piece", "tokens"], "length", "first"), "pieces")
+    full = placed.where("length > 0")
+    last = F.col("first") + F.col("length") - 1
+    parts = full.withColumn("chunk_no", F.explode(F.sequence(F.floor(F.col("first") / size), F.floor(last / size))))
+    low = F.greatest(F.col("chunk_no") * size, "first")
+    high = F.least(F.col("chunk_no") * size + size - 1, last)
+    own = F.transform(F.sequence(low - F.col("first"), high - F.col("first")), lambda i: F.get("tokens", (i % F.size("tokens")).cast("int")))
+    chunks = parts.groupBy("shop_id", "chunk_no").agg(F.array_sort(F.collect_list(F.struct(low.alias("low"), own.alias("tokens")))).alias("parts"))
+    tokens = F.flatten("parts.tokens")
+    empty = placed.groupBy("shop_id").agg(F.sum("length").alias("length")).where("length = 0")
+    return chunks.select("shop_id", "chunk_no", F.size(tokens).alias("tokens"), F.array_join(tokens, " ").alias("text")).union(
+        empty.select("shop_id", F.lit(0).cast("bigint"), F.lit(0), F.lit("")))
+
+
 def shop_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decor = inputs.skip_list(spark, data_dir, inputs.DECOR)
     return shop_documents(inputs.category_lines(spark, data_dir), decor, inputs.segmenter(spark, data_dir))
