@@ -329,3 +329,54 @@ def run_feed_label_counts(spark: SparkSession, folders: StreamFolders, lateness_
 def feed_label_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     log = changelog.read_log(spark, folders.table("hour_counts"), HOUR_COUNT_SCHEMA)
     return log.groupBy("window_start", "label").agg(F.sum("cnt").alias("cnt"))
+
+
+# Frequent labels of the feed in bounded memory --------------------------------
+
+SUMMARY_LABELS = 20_000
+LEAST_FREQUENT_SHARE = 0.00075
+"""Labels estimated at this share of all lines are reported; with the error below it lies between 0.0005 and 0.001."""
+
+
+def merged_summary(counts: DataFrame, size: int = SUMMARY_LABELS) -> DataFrame:
+    """At most ``size`` labels with counts that are too low by at most ``lines / (size + 1)``, from counts of several parts.
+
+    The count of the first label that no longer fits is taken off every label,
+    so it is lost at least ``size + 1`` times whenever it is lost once. This
+    bound holds for all merges together. The row with a null label, the number
+    of lines, stays as it is.
+    """
+    total = counts.groupBy("label").agg(F.sum("cnt").alias("cnt"))
+    most = total.where("label is not null").orderBy(F.desc("cnt")).limit(size + 1)
+    least, n = most.agg(F.min("cnt"), F.count(F.lit(1))).first()
+    left = F.col("cnt") - F.when(F.col("label").isNotNull(), F.lit(least if n > size else 0)).otherwise(0)
+    return total.select("label", left.alias("cnt")).where("cnt > 0")
+
+
+def run_frequent_labels(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None, size: int = SUMMARY_LABELS) -> None:
+    """Fold newly landed feed files into a summary of the most frequent labels.
+
+    Each batch writes the whole summary, made from its own counts and the
+    summary before it; a replayed batch starts from the same one again.
+    """
+    table = folders.table("frequent_labels")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        counts = labelled_lines(batch).groupBy("label").agg(F.count(F.lit(1)).alias("cnt")).persist()
+        lines = counts.agg(F.lit(None).cast("string").alias("label"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("cnt"))
+        log = changelog.read_log(spark, table, LABEL_COUNT_SCHEMA)
+        before = log.where(F.col(changelog.BATCH) == batch_id - 1).select("label", "cnt")
+        changelog.write_batch(merged_summary(counts.union(lines).union(before), size), table, batch_id)
+        counts.unpersist()
+
+    lines = read_landed(spark, folders.landing, FEED_SCHEMA, files_per_batch)
+    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(fold))
+
+
+def frequent_labels(spark: SparkSession, folders: StreamFolders, least_share: float = LEAST_FREQUENT_SHARE) -> DataFrame:
+    """Labels that make up at least ``least_share`` of all lines: ``label``, ``cnt_est`` and ``feed_lines``."""
+    log = changelog.read_log(spark, folders.table("frequent_labels"), LABEL_COUNT_SCHEMA)
+    newest = log.where(F.col(changelog.BATCH) == log.agg(F.max(changelog.BATCH)).first()[0])
+    lines = newest.where("label is null").agg(F.sum("cnt")).first()[0] or 0
+    return newest.where(F.col("label").isNotNull() & (F.col("cnt") >= least_share * lines)).select(
+        "label", F.col("cnt").alias("cnt_est"), F.lit(lines).cast("bigint").alias("feed_lines"))
