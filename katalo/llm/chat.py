@@ -46,8 +46,8 @@ class Layout:
 
 
 LAYOUTS = {
-    "messages": Layout(("$.messages[0].role", "$.messages[0].content"), "$.messages"),
-    "conversations": Layout(("$.conversations[0].from", "$.conversations[0].value"), "$.conversations", "from", "value",
+    "messages": Layout(("$.messages[0].role",), "$.messages"),
+    "conversations": Layout(("$.conversations[0].from",), "$.conversations", "from", "value",
                             roles=(("human", "user"), ("gpt", "assistant"))),
     "prompt": Layout(("$.prompt", "$.response"), turns=(("user", "$.prompt"), ("assistant", "$.response"))),
     "completion": Layout(("$.prompt", "$.completion"), turns=(("user", "$.prompt"), ("assistant", "$.completion"))),

@@ -1,6 +1,6 @@
 """Mix sources to target weights with equal blocks of words.
 
-The mix is cut into blocks of ``BLOCK_WORDS`` words. Sainte-Lague apportionment
+The mix is cut into blocks of equally many words, at most ``BLOCK_WORDS``. Sainte-Lague apportionment
 gives every block to the source with the highest quotient of its target and an
 odd divisor, then a source's blocks in the same way to its shards, which are
 bounded groups of its documents. A shard fills its blocks from its documents in
@@ -15,6 +15,8 @@ from katalo.llm.storage import stored
 from katalo.sources.tables import table_path
 
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 1024
+"""Small mixes have smaller blocks, so that they have about so many."""
 SHARD_WORDS = 1 << 20
 """A source has one shard per this many words, so no task gets a whole large source."""
 MOST_REPEATS = 3
@@ -96,7 +98,8 @@ def mixed(documents: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]
     """
     sizes = stored(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = source_targets(sizes)
-    blocks = F.round(F.sum("source_size").over(Window.partitionBy("all")) / BLOCK_WORDS)
+    block_words = max(1, min(BLOCK_WORDS, (sizes.agg(F.sum("size")).first()[0] or 0) // LEAST_BLOCKS))
+    blocks = F.round(F.sum("source_size").over(Window.partitionBy("all")) / block_words)
     sources = apportion(targets.withColumn("blocks", blocks.cast("long")), ["all"], "blocks", "target")
     sources = stored(sources.select("place", "source", "source_size", "target", F.col("quota").alias("source_blocks"),
                                     F.ceil(F.greatest("source_size", F.lit(1)) / SHARD_WORDS).alias("shards")), "sources")
@@ -107,7 +110,7 @@ def mixed(documents: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]
               .agg(F.sum("size").alias("shard_size")))
     quotas = (apportion(shards, ["source_place"], "source_blocks", "shard_size")
               .select(F.col("source_place").alias("place"), F.col("place").alias("shard"), "shard_size",
-                      F.least(F.col("quota") * BLOCK_WORDS, MOST_REPEATS * F.col("shard_size")).alias("words")))
+                      F.least(F.col("quota") * block_words, MOST_REPEATS * F.col("shard_size")).alias("words")))
 
     size = F.greatest("shard_size", F.lit(1))
     order = Window.partitionBy("place", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)

@@ -48,7 +48,7 @@ def _class(own: np.ndarray) -> int:
 
 
 def _classes(documents: DataFrame, n: int) -> DataFrame:
-    """Per document: its class, the size of its set and how the set spreads over the hash range."""
+    """Per document: a hash of its text, its class, the size of its set and how the set spreads over the hash range."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,11 +59,11 @@ def _classes(documents: DataFrame, n: int) -> DataFrame:
                 parts.append(np.diff(np.searchsorted(own, _PART_STARTS), append=len(own)))
             flat = np.concatenate(parts).astype(np.int32) if parts else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch["doc_id"], batch["text_hash"], pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1) * PARTS, pa.int32()), pa.array(flat))],
-                names=["doc_id", "class", "size", "parts"])
+                names=["doc_id", "text_hash", "class", "size", "parts"])
 
-    return documents.mapInArrow(rows, "doc_id long, class long, size long, parts array<int>")
+    return documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(rows, "doc_id long, text_hash long, class long, size long, parts array<int>")
 
 
 _PART_STARTS = np.arange(PARTS, dtype=np.uint64) << np.uint64(64 - PARTS.bit_length() + 1)
@@ -157,23 +157,9 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """Group texts that are linked by near-equal sets of word shingles.
-
-    Words are runs of anything but ASCII white space, with A-Z lower-cased.
-    Two documents link when ``100 * |intersection| >= similarity * |union|``
-    of their distinct shingles. ``documents`` needs ``doc_id`` and ``text``;
-    other columns are ignored.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links. Null, empty
-    and blank texts have no shingles and stay alone, a text of fewer words
-    than a shingle is one shingle, repeated rows link like any equal texts,
-    and an empty table gives an empty one. Rows without a ``doc_id`` get their
-    group's smallest one, or null.
-    """
+def _grouped(documents: DataFrame, n: int, similarity: int) -> DataFrame:
+    """Per document: ``doc_id``, ``text_hash``, ``size`` of its set and the ``first`` id and text hash of its group, null if it is alone."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    n = shingle_words
     members = stored(_classes(documents, n), "classes")
     counts = count_table(documents, lambda batch: (own for _, own in _sets(batch, n)), SKETCH_BITS)
     prefixes = stored(_prefixes(documents, n, similarity, counts), "prefixes")
@@ -209,21 +195,45 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
 
     named = (members.join(small(components(links)), F.col("class") == F.col("node"), "left")
              .withColumn("group", F.when(F.col("size") > 0, F.coalesce("component", "class"))))
-    lowest = named.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"))
-    return (named.join(lowest, "group", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")))
+    first = (named.where("size > 0 and doc_id is not null").groupBy("group")
+             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("n")))
+    first = small(stored(first.where("n > 1").select("group", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "first-copies"))
+    return named.join(first, "group", "left").select("doc_id", "text_hash", "size", "first_id", "first_hash")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """Group texts that are linked by near-equal sets of word shingles.
+
+    Words are runs of anything but ASCII white space, with A-Z lower-cased.
+    Two documents link when ``100 * |intersection| >= similarity * |union|``
+    of their distinct shingles. ``documents`` needs ``doc_id`` and ``text``;
+    other columns are ignored.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` reachable by links. Null, empty
+    and blank texts have no shingles and stay alone, a text of fewer words
+    than a shingle is one shingle, repeated rows link like any equal texts,
+    and an empty table gives an empty one. Rows without a ``doc_id`` get their
+    group's smallest one, or null.
+    """
+    return _grouped(documents, shingle_words, similarity).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(documents: DataFrame) -> DataFrame:
+def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The document with the smallest id of every group of near duplicates, with all its columns.
 
-    Rows without an id stay. Of rows that repeat an id and text, one stays.
+    Rows without an id stay. Rows that share an id are told apart by their
+    texts; of those that repeat both, one stays.
     """
-    found = stored(near_duplicates(documents), "near-duplicates")
-    copies = small(stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "copies"))
-    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    found = stored(_grouped(documents, shingle_words, similarity), "near-duplicates")
+    copies = found.where("doc_id is not null and (doc_id <> first_id or text_hash <> first_hash)")
+    copies = small(stored(copies.select("doc_id", F.col("text_hash").alias("copied text")).distinct(), "copies"))
+    kept = (documents.withColumn("copied text", F.xxhash64(F.col("text").cast("string"))).join(copies, ["doc_id", "copied text"], "left_anti")
+            .select(*documents.columns))
+    if found.where("doc_id is not null").groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

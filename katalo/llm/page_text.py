@@ -5,7 +5,8 @@ important if its blocks differ from page to page: in what they say (content)
 and in how many of them stand there (presentation). Menus and notices repeat,
 articles do not. Every page loses its low-importance branches, and single texts
 that stand on most pages of the site. Where a page marks its article, this
-raises the importance of the branches inside, most on sites of few pages.
+raises the importance of the branches inside, most on sites of few pages, and
+headings inside always stay: recipes or reviews may all have the same ones.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ CONTENT_SHARE = 0.9
 """Part of a branch's importance that comes from its content, the rest from its presentation."""
 ARTICLE_MARK = 1.5
 """Weight of an article mark, against the logarithm of the site's number of pages."""
-NOTICE_PAGES = 8
-"""From so many pages on, a text on more than half of them is a notice wherever it stands."""
+LEAST_COPIES = 4
+"""A text inside articles must stand on so many pages, and on more than half of the site's, to be a notice."""
+COPIED_SHARE = 0.7
+"""If more of a site's blocks than this repeat in that way, its pages are copies of each other and not full of notices."""
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
@@ -39,6 +42,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 dt th caption figcaption legend summary".split())
 _NO_TEXT = set("head nav footer aside menu button select dialog".split())
 # Words in class, id and role attributes that mark text beside the article.
 _BESIDE = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
@@ -118,7 +122,7 @@ def host_of(url: str) -> str:
 
 def _parsed(pages: DataFrame) -> DataFrame:
     kind = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("text", pa.string())]))
-    tree = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("blocks", pa.int64()), ("marked", pa.bool_())]))
+    tree = pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("blocks", pa.int64()), ("marked", pa.bool_()), ("heading", pa.bool_())]))
     number = lambda s: xxhash.xxh64_intdigest(s) - (1 << 63)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +135,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
                 contents.append(number("\n".join(f"{path} {text}" for path, _, text in found)))
                 own = [(number(path), number(f"{path} {text}")) for path, _, text in found]
                 texts.append([{"branch": b, "content": c, "text": text} for (b, c), (_, _, text) in zip(own, found, strict=True)])
-                nodes.append([{"branch": b, "content": c, "blocks": count[path], "marked": inside} for (b, c), (path, inside, _) in zip(own, found, strict=True)])
+                nodes.append([{"branch": b, "content": c, "blocks": count[path], "marked": inside,
+                               "heading": inside and path[path.rfind("/") + 1 :].split(".")[0] in _HEADINGS} for (b, c), (path, inside, _) in zip(own, found, strict=True)])
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(contents, pa.int64()),
                                               pa.array(texts, kind), pa.array(nodes, tree)], names=["page_id", "url", "host", "page", "texts", "nodes"])
 
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), *(F.col(c).cast("string").alias(c) for c in ("url", "html")))
             .mapInArrow(rows, "page_id long, url string, host string, page long, texts array<struct<branch: long, content: long, text: string>>, "
-                              "nodes array<struct<branch: long, content: long, blocks: long, marked: boolean>>"))
+                              "nodes array<struct<branch: long, content: long, blocks: long, marked: boolean, heading: boolean>>"))
 
 
 def site_trees(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,21 +162,24 @@ def low_branches(parsed: DataFrame) -> DataFrame:
     entropy ``log n / log m``; content importance is one less the mean over a
     branch's texts. Presentation importance is the entropy, to the base ``m``,
     of how many blocks the branch has on a page. A host's only page is
-    important as a whole.
+    important as a whole. Headings in articles are never low.
     """
     pages, trees = site_trees(parsed)
     base = F.log(F.greatest("pages", F.lit(2)))
     texts = (trees.select("host", F.inline(F.array_distinct("nodes"))).groupBy("host", "branch", "content")
-             .agg(F.count("*").alias("n"), F.first("marked").alias("marked")).join(pages, "host"))
-    content = texts.groupBy("host", "branch").agg((1 - F.avg(F.log("n") / base)).alias("content"), F.first("pages").alias("pages"), F.first("marked").alias("marked"))
+             .agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("marked", "heading"))).join(pages, "host"))
+    content = texts.groupBy("host", "branch").agg((1 - F.avg(F.log("n") / base)).alias("content"), *(F.first(c).alias(c) for c in ("pages", "marked", "heading")))
     shapes = trees.select("host", F.explode(F.array_distinct(F.transform("nodes", lambda n: F.struct(n["branch"].alias("branch"), n["blocks"].alias("blocks"))))).alias("s"))
     shapes = shapes.groupBy("host", "s.branch", "s.blocks").agg(F.count("*").alias("n"))
     shape = (shapes.groupBy("host", "branch").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("logs"))
              .select("host", "branch", (F.log("total") - F.col("logs") / F.col("total")).alias("entropy")))
     both = CONTENT_SHARE * F.col("content") + (1 - CONTENT_SHARE) * F.least(F.lit(1.0), F.col("entropy") / base)
     importance = F.when(F.col("marked"), (both * base + ARTICLE_MARK) / (base + ARTICLE_MARK)).otherwise(both)
-    branches = content.join(shape, ["host", "branch"]).where((F.col("pages") > 1) & (importance < LEAST_IMPORTANCE)).select("host", "branch")
-    notices = texts.where((F.col("pages") >= NOTICE_PAGES) & (2 * F.col("n") > F.col("pages"))).select("host", "content")
+    branches = content.join(shape, ["host", "branch"]).where((F.col("pages") > 1) & ~F.col("heading") & (importance < LEAST_IMPORTANCE)).select("host", "branch")
+    common = (F.col("n") >= LEAST_COPIES) & (2 * F.col("n") > F.col("pages"))
+    varied = (texts.where(~F.col("heading")).groupBy("host").agg((F.sum(F.when(common, F.col("n")).otherwise(0)) / F.sum("n")).alias("copied"))
+              .where(F.col("copied") <= COPIED_SHARE))
+    notices = texts.where(common & ~F.col("heading")).join(varied, "host").select("host", "content")
     return branches.union(notices).groupBy("host").agg(F.collect_set("branch").alias("low"))
 
 

@@ -6,24 +6,24 @@ neighbours from the first and second half. Names are hashes of their parts, so
 they are the same in every document without any exchange, and an occurrence of
 a passage gets the same symbols as any other but for a few at its edges.
 
-A window of words is filed under its highest symbol that depends on nothing
-outside the window. Windows that are equal stand under equal symbols; they meet
-in one part of the symbol range, where hashes of all their words are compared.
-The symbol only says where: common words are the symbol of very many windows.
+A window of words is told by its symbols: in every round, those that depend on
+nothing outside the window and are not part of one that a later round still has
+inside. Equal windows have the same ones, and they spell out the window, so two
+windows are equal if these symbols are. Windows meet by them, evenly spread
+however common a word is, and a hash of their own words confirms each match.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from katalo.llm.wordarrays import NOT_SPACE, Words, find_words, mix, slices
+from katalo.llm.wordarrays import NOT_SPACE, Words, find_words, joined_words, mix, range_hashes, slices
 from katalo.sources.tables import table_path
 
 WINDOW = 13
@@ -37,8 +37,8 @@ _ROUND = np.uint64(0xA0761D6478BD642F)
 _SALTS = np.arange(ROUNDS, dtype=np.uint64) * _ROUND
 
 
-def symbol_levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols of every round with the span of words, ``low`` to ``high``, that each depends on.
+def symbol_levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols of every round with the span of words, ``low`` to ``high``, that each depends on, and its first part in the round before.
 
     A symbol next to a text's edge that might have been joined there depends on
     more than the text holds; its span reaches outside.
@@ -46,7 +46,7 @@ def symbol_levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     value, text = words.hashes, np.repeat(np.arange(len(words.counts)), words.counts)
     low = np.arange(len(value))
     high = low + 1
-    yield value, low, high
+    yield value, low, high, low
     if not len(value):
         return
 
@@ -59,7 +59,7 @@ def symbol_levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     closes = np.append(opens[1:], len(value)) - 1
     value = mix(value[opens] + (closes - opens).astype(np.uint64) * _ROUND)
     low, high, text = before[opens], after[closes], text[opens]
-    yield value, low, high
+    yield value, low, high, opens
 
     for turn in range(1, ROUNDS):
         second = (mix(value + _SALTS[turn]) & np.uint64(1)).astype(bool)
@@ -74,35 +74,37 @@ def symbol_levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         rest = np.ones(len(value), dtype=bool)
         rest[named + 1] = False
         value, low, high, text = value[rest], low[rest], high[rest], text[rest]
-        yield value, low, high
-
-
-def window_keys(words: Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key per window, and the word it starts at.
-
-    The upper 28 bits name the window's highest inner symbol, the lower ones
-    come from all its words.
-    """
-    hashes, starts = words.grams(window)
-    symbol = np.zeros(len(starts), dtype=np.uint64)
-    for value, low, high in symbol_levels(words):
-        low = np.maximum.accumulate(low) if len(low) else low
-        at = np.minimum(np.searchsorted(low, starts), max(len(low) - 1, 0))
-        if len(starts):
-            inside = (low[at] >= starts) & (high[at] <= starts + window)
-            symbol[inside] = value[at[inside]]
-    return (mix(symbol) & ~np.uint64((1 << 36) - 1)) | (hashes >> np.uint64(28)), starts
-
-
-def window_hashes(words: Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two independent hashes of each window's words, of 64 and 16 bits, and the word it starts at.
+        yield value, low, high, np.flatnonzero(rest)
+
+
+def window_symbols(words: Words, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit value per window from the symbols that spell it out, and the word it starts at."""
+    _, starts = words.grams(window)
+    told = np.zeros(len(starts), dtype=np.uint64)
+    if not len(starts):
+        return told, starts
+    last, first, end = None, None, None
+    for value, low, high, parts in symbol_levels(words):
+        low, high = np.maximum.accumulate(low), np.minimum.accumulate(high[::-1])[::-1]
+        begin, stop = np.searchsorted(low, starts), np.searchsorted(high, starts + window, side="right")
+        stop = np.maximum(begin, stop)
+        if last is not None:
+            parts = np.append(parts, len(last))
+            some = begin < stop
+            left, right = np.where(some, parts[begin], end), np.where(some, parts[stop], end)
+            for a, b in ((first, left), (right, end)):  # what no symbol of this round stands for
+                told = mix(told * _ROUND + range_hashes(last, a, b))
+        last, first, end = value, begin, stop
+    return mix(told * _ROUND + range_hashes(last, first, end)), starts
+
+
+def window_checks(words: Words, window: int = WINDOW) -> np.ndarray:
+    """16 bits from each window's own words.
 
     With ``n`` distinct windows, ``n * n / 2 ** 81`` pairs of different ones are
-    expected to agree in both.
+    expected to agree in these and in their symbols.
     """
-    hashes, starts = words.grams(window)
-    more, _ = replace(words, hashes=mix(words.hashes + _ROUND)).grams(window)
-    return hashes, more >> np.uint64(48), starts
+    return words.grams(window)[0] >> np.uint64(48)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -161,11 +163,11 @@ def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for low, data, offsets in slices(batch["text"], SLICE):
                 words = find_words(data, offsets, NOT_SPACE, lower=False)
-                places, _ = window_keys(words, window)
-                keys, more, starts = window_hashes(words, window)
+                keys, starts = window_symbols(words, window)
+                more = window_checks(words, window)
                 docs = ids[low + np.searchsorted(words.first, starts, side="right") - 1].astype(np.int64)
                 first, later = _later(keys, more, docs)
-                part = ((places >> np.uint64(36)) * np.uint64(parts) >> np.uint64(28)).astype(np.int64)
+                part = ((keys >> np.uint64(36)) * np.uint64(parts) >> np.uint64(28)).astype(np.int64)
                 first = first[np.argsort(part[first], kind="stable")]
                 new = _cut("part", part[first], keys=keys[first], more=more[first], docs=docs[first])
                 known = _by_group(keys[later], docs[later], groups)
@@ -183,18 +185,6 @@ def repeated_windows(documents: DataFrame, parts: int, groups: int, window: int
             .applyInArrow(compare, "group long, marks binary"))
 
 
-def _kept(words: Words, removed: np.ndarray, texts: int) -> list[bytes]:
-    """The words of each text that are not removed, joined by one space."""
-    start, length = words.start[~removed], (words.end - words.start)[~removed] + 1
-    ends = np.cumsum(length)
-    out = np.append(words.data, np.uint8(0x20))[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)]
-    out[ends - 1] = 0x20
-    left = np.concatenate([[0], np.cumsum(~removed)])[words.first]
-    cuts = np.concatenate([[0], ends])[left]
-    joined = out.tobytes()
-    return [joined[cuts[i] : max(cuts[i], cuts[i + 1] - 1)] for i in range(texts)]
-
-
 def without_repeats(documents: DataFrame, window: int = WINDOW, digest: bool = False) -> DataFrame:
     """Remove passages that a document with a smaller id has too.
 
@@ -232,7 +222,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, digest: bool = F
         valid = texts["doc_id"].is_valid().to_numpy()
         for low, data, offsets in slices(whole):
             words = find_words(data, offsets, NOT_SPACE, lower=False)
-            own, starts = words.grams(window)
+            own, starts = window_symbols(words, window)
             row = low + np.searchsorted(words.first, starts, side="right") - 1
             marks = _marks(own, ids[row])
             at = np.searchsorted(known, marks)
@@ -244,8 +234,10 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, digest: bool = F
             total = np.concatenate([[0], np.cumsum(removed)])[words.first]
             counts.append(words.counts)
             gone.append(np.diff(total))
-            left = _kept(words, removed, len(offsets) - 1)
-            rest += [hashlib.sha256(k).hexdigest() for k in left] if digest else [k.decode() for k in left]
+            text, ends = joined_words(words, ~removed)
+            text = text.tobytes()
+            left = (text[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+            rest += [hashlib.sha256(k).hexdigest() if digest else k.decode() for k in left]
         join = lambda x: pa.array(np.concatenate([np.empty(0, np.int64), *x]), pa.int64())
         return pa.table([texts["doc_id"], join(counts), join(gone), pa.array(rest, pa.string())], names=["doc_id", "n_words", "n_removed", kept[0]])
 

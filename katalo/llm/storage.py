@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 from katalo.session import scratch_path
 
 BLOCK = 1 << 12
+SENT_TO_ALL = 8 << 20
+"""Bytes of a table that all tasks may get a copy of."""
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,12 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """Have a stored table of a few numbers per row sent to all tasks if it has at most ``rows`` rows.
+def small(df: DataFrame, limit: int = SENT_TO_ALL) -> DataFrame:
+    """Have a stored table sent to all tasks if its values take at most ``limit`` bytes.
 
     A larger one stays as it is and is joined by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    size = F.lit(16)
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        own = F.octet_length(column) if kind in ("string", "binary") else 8 * F.size(column) if kind in ("array<bigint>", "array<int>") else F.lit(8)
+        size = size + F.coalesce(own, F.lit(8))
+    return F.broadcast(df) if (df.agg(F.sum(size.cast("long"))).first()[0] or 0) <= limit else df
 
 
 def count_table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, marks: bool = False) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from katalo.llm.storage import stored
-from katalo.llm.wordarrays import NOT_SPACE, find_words, slices
+from katalo.llm.wordarrays import NOT_SPACE, Words, find_words, slices
 from katalo.session import scratch_path
 from katalo.sources.tables import table_path
 
@@ -34,7 +34,9 @@ BLOCK_IDS = 1 << 20
 """A block takes documents until it holds this many ids; a longer document has a block of its own."""
 CHECKPOINT_STEPS = 256
 CACHED_WORDS = 1 << 19
-ENCODED_AT_ONCE = 1 << 12
+ENCODED_AT_ONCE = 1 << 14
+WORDS_IN_TEXT = 1 << 5
+BORDER = "\x01"
 
 _LOW = np.uint64(1 << 31)
 _SLOTS = np.uint64(SLOT_BITS)
@@ -50,7 +52,8 @@ class WordEncoder:
 
     This needs a tokenizer that never joins anything across white space and
     drops the white space itself. The words seen so far are kept as sorted
-    arrays of their hashes and ids, up to ``CACHED_WORDS``.
+    arrays of their hashes and ids, up to ``CACHED_WORDS``; beyond that, the more
+    frequent half stays.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,40 +62,71 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._clear()
-
-    def _clear(self) -> None:
+        border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
+        self.border_id = border[0] if len(border) == 1 else None
         self.known = np.empty(0, dtype=np.uint64)
-        self.start = np.empty(0, dtype=np.int64)
-        self.length = np.empty(0, dtype=np.int64)
+        self.start, self.length, self.uses = (np.empty(0, dtype=np.int64) for _ in range(3))
         self.ids = np.empty(0, dtype=self.type)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _keep(self, kept: np.ndarray) -> None:
+        """Forget all words but those at the places ``kept``, in order."""
+        length = self.length[kept]
+        start = np.cumsum(length) - length
+        self.ids = self.ids[np.arange(length.sum()) + np.repeat(self.start[kept] - start, length)]
+        self.known, self.start, self.length, self.uses = self.known[kept], start, length, self.uses[kept] >> 1
+
+    def _ids(self, words: Words, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each of the words ``new``, and all ids.
+
+        Many words go to the library as one text, with a control character
+        between them. Where a word looks like that itself, each goes alone.
+        """
+        between = f" {BORDER} ".encode()
+        length = words.end[new] - words.start[new] + len(between)
+        ends = np.cumsum(length)
+        place = np.arange(ends[-1]) - np.repeat(ends - length, length)
+        inside = place < np.repeat(length - len(between), length)
+        joined = np.tile(np.frombuffer(between, dtype=np.uint8), -(-len(place) // len(between)))[: len(place)]
+        joined = joined[(place - np.repeat(length, length)) % len(between)]
+        joined[inside] = words.data[(place + np.repeat(words.start[new], length))[inside]]
+        cuts, joined = [0, *ends[WORDS_IN_TEXT - 1 :: WORDS_IN_TEXT].tolist(), int(ends[-1])], joined.tobytes()
+        texts = [joined[low:high].decode("utf-8", "replace") for low, high in zip(cuts[:-1], cuts[1:], strict=True) if low < high]
+        if self.border_id is not None:
+            own = [i for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in encoding.ids]
+            own = np.array(own, dtype=np.int64)
+            borders = np.flatnonzero(own == self.border_id)
+            if len(borders) == len(new):
+                return np.diff(borders, prepend=-1) - 1, own[own != self.border_id]
+        alone = self.tokenizer.encode_batch_fast([words.text(i, 1) for i in new], add_special_tokens=False)
+        return np.array([len(e.ids) for e in alone], dtype=np.int64), np.array([i for e in alone for i in e.ids], dtype=np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: Words, new: np.ndarray) -> None:
         length, found = [], [self.ids]
-        for i in range(0, len(words), ENCODED_AT_ONCE):  # the library's results take far more room than their ids
-            own = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
-            length.append(np.fromiter(map(len, own), dtype=np.int64, count=len(own)))
-            found.append(np.fromiter((i for ids in own for i in ids), dtype=self.type, count=length[-1].sum()))
+        for i in range(0, len(new), ENCODED_AT_ONCE):  # the library's results take far more room than their ids
+            own, ids = self._ids(words, new[i : i + ENCODED_AT_ONCE])
+            length.append(own)
+            found.append(ids.astype(self.type))
         length = np.concatenate(length)
         start = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate(found)
         at = np.searchsorted(self.known, hashes)
-        self.known, self.start, self.length = (np.insert(old, at, new) for old, new in (
-            (self.known, hashes), (self.start, start), (self.length, length)))
+        self.known, self.start, self.length, self.uses = (np.insert(old, at, new) for old, new in (
+            (self.known, hashes), (self.start, start), (self.length, length), (self.uses, 0)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of texts with ``END_ID`` after each text, and the number of ids of each."""
         words = find_words(data, offsets, NOT_SPACE, lower=False)
-        unique, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
+        unique, first, where, uses = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
         if len(self.known) > CACHED_WORDS:
-            self._clear()
+            self._keep(np.sort(np.argsort(-self.uses, kind="stable")[: CACHED_WORDS // 2]))
         at = np.searchsorted(self.known, unique)
         new = np.ones(len(unique), dtype=bool)
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != unique[inside]
         if new.any():
-            self._learn(unique[new], [words.text(i, 1) for i in first[new]])
+            self._learn(unique[new], words, first[new])
             at = np.searchsorted(self.known, unique)
+        self.uses[at] += uses
         length, start = self.length[at][where], self.start[at][where]
         ends = np.concatenate([[0], np.cumsum(length)])
         texts = np.arange(len(offsets) - 1)

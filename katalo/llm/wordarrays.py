@@ -186,3 +186,11 @@ def joined_words(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray
     place[space[length > end - start]] = False
     out[place] = words.data[np.cumsum(change[:-1], dtype=np.int8).astype(bool)]
     return out, ends[counts]
+
+
+def range_hashes(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """One hash for each range ``low`` to ``high`` of a sequence of 64-bit values; equal ranges have equal ones wherever they stand."""
+    powers, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    return (sums[high] - sums[low]) * inverse[low]

@@ -60,6 +60,13 @@ def test_records_with_fields_of_several_layouts(spark):
     assert result(df) == {expected(0, turns, "messages"), expected(1, turns, "messages"), expected(2, turns, "prompt")}
 
 
+def test_first_message_without_content(spark):
+    # Made-up turns: a call of a tool has no content.
+    records = [{"messages": [{"role": "assistant", "tool": 1}, {"role": "user", "content": "b"}]}, {"conversations": [{"from": "human"}, {"from": "gpt", "value": "c"}]}]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], SCHEMA)
+    assert result(df) == {expected(0, [("assistant", ""), ("user", "b")], "messages"), expected(1, [("user", ""), ("assistant", "c")], "conversations")}
+
+
 def test_segments_join_to_the_output_and_columns_stay(spark):
     df = spark.createDataFrame([(1, json.dumps({"prompt": "<|im_end|>", "response": "b"}), 7)], f"{SCHEMA}, turns_seen int")
     row = chat.format_chats(df).first()

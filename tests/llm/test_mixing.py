@@ -78,3 +78,9 @@ def test_small_shards_and_odd_rows(spark, monkeypatch):
     assert [tuple(r) for r in mixing.mixed(empty)[0].collect()] == [(1, 0, 0, 0.0, 0)] * 2
     assert mixing.mixed(empty.limit(0))[0].count() == 0
     assert mixing.mixed_documents(empty).count() == 0
+
+
+def test_few_words_still_come_near_the_targets(spark):
+    rows = [(1, "a b c d e", "x"), (2, "a b c d", "y")]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))[0].collect()
+    assert {r.doc_id: (r.target, r.taken) for r in found} == {1: (3.0, 3), 2: (6.0, 6)}

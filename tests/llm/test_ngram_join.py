@@ -9,7 +9,7 @@ import re
 import pytest
 from tests.conftest import data_dir
 
-from katalo.llm.ngram_join import near_duplicates
+from katalo.llm.ngram_join import near_duplicates, one_of_each
 
 SCHEMA = "doc_id long, text string"
 
@@ -69,3 +69,11 @@ def test_groups_match_all_pairs_on_documents(spark, folder):
     df = spark.read.parquet(os.path.join(data_dir(folder), "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in df.collect()]
     assert result(df) == expected(rows)
+
+
+def test_rows_that_share_an_id_are_told_apart_by_text(spark):
+    a, near, alone = "a b c d e f g h", "a b c d e f g H", "one of a kind in every way"
+    rows = [(1, a), (5, near), (5, alone), (5, alone), (7, alone + " so"), (7, "x y z"), (7, ""), (None, a), (None, a), (9, a), (9, near)]
+    kept = one_of_each(spark.createDataFrame([(i, t, 1) for i, t in rows], f"{SCHEMA}, size int").repartition(3)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted(
+        [(1, a), (5, alone), (7, alone + " so"), (7, "x y z"), (7, ""), (None, a), (None, a)], key=repr)

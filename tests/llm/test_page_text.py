@@ -69,3 +69,19 @@ def test_site_tree_applies_to_marked_pages(spark):
     rows = [(i, "http://a.example/", page.format(i)) for i in range(20)] + [(100 + i, "http://b.example/", teasers.format(i)) for i in range(20)]
     found = result(spark.createDataFrame(rows, SCHEMA))
     assert all(found[i] == f"Title {i} Story {i}" and found[100 + i] == f"Long story {i}" for i in range(20))
+
+
+def test_repeated_headings_stay_and_notices_go(spark):
+    page = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Egg {0}, {1} g of flour</p><h2>Method</h2><p>Stir for {1} minutes, {0}</p><p>Rate this text</p></article>"
+    rows = [(100 * n + i, f"http://{n}.example/", page.format(f"no. {i}", 7 * i)) for n in (3, 7, 8, 40) for i in range(n)]
+    found = result(spark.createDataFrame(rows, SCHEMA))
+    for n in (3, 7, 8, 40):
+        for i in range(n):
+            want = f"Dish no. {i} Ingredients Egg no. {i}, {7 * i} g of flour Method Stir for {7 * i} minutes, no. {i}"
+            assert found[100 * n + i] == want + " Rate this text" * (n < 4)  # too few pages to tell
+
+
+def test_a_site_of_copies_keeps_its_text(spark):
+    text = "".join(f"<p>Part {i} of a story that many addresses have</p>" for i in range(9))
+    rows = [(i, "http://a.example/", f"<article>{text}<p>Edition {i}</p></article>") for i in range(12)]
+    assert all(t.startswith("Part 0 of") and t.endswith(f"Edition {i}") for i, t in result(spark.createDataFrame(rows, SCHEMA)).items())

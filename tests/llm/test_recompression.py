@@ -54,27 +54,30 @@ def test_documents(spark):
     assert result(df) == expected([(r.doc_id, r.text) for r in df.collect()])
 
 
-def test_different_windows_filed_under_one_key_stay(spark):
-    texts = [f"the cat sat on the mat and saw the dog run to {last}" for last in ("n32449", "n1126799")]
-    keys = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        keys.append(recompression.window_keys(find_words(data, np.array([0, len(data)]), NOT_SPACE, lower=False))[0].tolist())
-    assert keys[0] == keys[1] and len(keys[0]) == 1
-    rows = [(1, texts[0]), (2, texts[1]), (3, texts[1])]
-    assert result(spark.createDataFrame(rows, SCHEMA).repartition(3)) == [(1, 13, 0, texts[0]), (2, 13, 0, texts[1]), (3, 13, 13, "")]
+def symbols(text):
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    words = find_words(data, np.array([0, len(data)]), NOT_SPACE, lower=False)
+    return recompression.window_symbols(words)[0]
 
 
-def test_equal_windows_get_equal_keys_from_high_symbols():
+def test_symbols_tell_windows_apart(monkeypatch):
     rng = random.Random(9)
-    passage = [f"p{rng.randrange(500)}" for _ in range(60)]
-    texts = [" ".join([f"x{rng.randrange(99)}" for _ in range(rng.randrange(9))] + passage + ["y"] * i) for i in range(20)]
-    found = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        words = find_words(data, np.array([0, len(data)]), NOT_SPACE, lower=False)
-        keys, starts = recompression.window_keys(words)
-        low = text.split().index(passage[0]) if passage[0] not in text.split()[: text.split().index(passage[0])] else 0
-        found.append(keys[(starts >= low) & (starts <= low + 47)])
+    passage = [rng.choice(["a", "b", "c", f"p{rng.randrange(500)}"]) for _ in range(60)]
+    texts = [" ".join([f"x{rng.randrange(99)}" for _ in range(i % 9)] + passage + ["y"] * i) for i in range(20)]
+    inside = lambda: [symbols(text)[i % 9 : i % 9 + 48] for i, text in enumerate(texts)]
+    found = inside()
     assert all((f == found[0]).all() for f in found)
-    assert len(np.unique(found[0] >> np.uint64(36))) < 24  # neighbours share their symbol
+    own = {}
+    for text in texts:
+        words = text.split()
+        for i, symbol in enumerate(symbols(text).tolist()):
+            assert own.setdefault(symbol, words[i : i + 13]) == words[i : i + 13]
+    levels = recompression.symbol_levels
+
+    def named_by_place(words):  # a naming that differs from text to text
+        for i, (value, *rest) in enumerate(levels(words)):
+            yield (value + np.uint64(len(words.start) * (i > 0)), *rest)
+
+    monkeypatch.setattr(recompression, "symbol_levels", named_by_place)
+    changed = inside()
+    assert not any((changed[0] == f).any() for f in changed[1:])

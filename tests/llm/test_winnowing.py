@@ -37,6 +37,27 @@ def test_rightmost_of_equal_hashes_is_kept(spark):
     assert places == [winnowing.WINDOW - 1] + [1] * (n - winnowing.GRAM - winnowing.WINDOW + 1)
 
 
+def test_fingerprints_against_a_search_of_every_window(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["a", "b", "word", "é"], k=n)) for n in (0, 1, winnowing.GRAM - 1, winnowing.GRAM, 40, 41, 200) for _ in range(5)]
+    grams = F.expr(f"transform(sequence(0, greatest(size(w) - {winnowing.GRAM}, 0)), i -> xxhash64("
+                   + ", ".join(f"get(transform(w, x -> xxhash64(x)), i + {j})" for j in range(winnowing.GRAM)) + "))")
+    rows = spark.createDataFrame([(t, t.split()) for t in texts], "text string, w array<string>")
+    for r in rows.select("w", grams.alias("grams"), winnowing.written(winnowing.chosen(F.col("text"))).alias("found")).collect():
+        high = [(g % 2**64) >> 65 - winnowing.HASH_BITS for g in r.grams] if r.w else []
+        # The place counts from the end, so the smallest value of a window is the rightmost of its smallest hashes.
+        picked, place, got = [], 0, []
+        for i in range(max(1, len(high) - winnowing.WINDOW + 1) if high else 0):
+            best = min((h, -j) for j, h in enumerate(high) if i <= j < i + winnowing.WINDOW)
+            if best not in picked:
+                picked.append(best)
+        for part in r.found.split():
+            step, value = part.split(":")
+            place += int(step)
+            got.append((int(value, 16), -place))
+        assert got == picked
+
+
 def test_odd_rows(spark):
     rows = [(0, None), (1, ""), (2, "é🙂 x"), (5, "one two three four " * 30), (7, "one two three four " * 30), (9, "A  b\tc d"), (12, "x" * 5000)]
     found = {r.doc_id: r for r in winnowing.fingerprints(spark.createDataFrame(rows, SCHEMA)).collect()}
