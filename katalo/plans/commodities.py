@@ -41,6 +41,10 @@ def commodity_paths(dump: DataFrame, on_error: str = "drop") -> DataFrame:
         records = require_valid(commodity_parse(dump), "commodity record")
     else:
         raise ValueError("on_error must be 'drop' or 'fail'")
+    return paths_of_records(records)
+
+
+def paths_of_records(records: DataFrame) -> DataFrame:
     paths = concat_sorted_by_key(records.select("commodity_id", "path"), "commodity_id", "path", "paths")
     return paths.orderBy("commodity_id")
 

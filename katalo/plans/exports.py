@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from katalo.functions.patterns import load_skip_lists
 from katalo.functions.segment import Segmenter
-from katalo.operators.records import category_parse, commodity_parse, shop_line_rejects
+from katalo.operators.records import COMMODITY_PATH_FIELDS, category_parse, commodity_parse
 from katalo.plans import commodities, inputs, labels, shops, tallies, words
 from katalo.session import scratch_path
 from katalo.sources import sinks
@@ -75,10 +75,10 @@ def export_shop_documents(lines: DataFrame, out_dir: str, patterns: Sequence[str
     with the line and reason alone.
     """
     place = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
-    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ("line_id", "file_name", "line_no") if c not in place})
-    sinks.write_table(shop_line_rejects(lines).select(*place, "reason", "line"), os.path.join(out_dir, "shop_line_rejects"))
     lines, read = _counted(lines, "lines_read")
-    kept, accepted = _counted(shops.cleaned_shop_lines(lines, patterns), "lines_accepted")
+    parsed = _written(shops.parsed_shop_lines(lines, patterns, place), os.path.join(out_dir, "parsed_shop_lines"))
+    sinks.write_table(parsed.where("shop_id is null").select(*place, F.lit("bad_shop_id").alias("reason"), "line"), os.path.join(out_dir, "shop_line_rejects"))
+    kept, accepted = _counted(parsed.where("shop_id is not null"), "lines_accepted")
     docs = _written(shops.documents_from_cleaned(kept, seg), os.path.join(out_dir, "shop_documents_table"))
     sinks.write_sharded(docs, os.path.join(out_dir, "shop_documents"), "shop_id", "document", shards=shops.SHARDS)
     return docs, {**read.get, **accepted.get}
@@ -86,35 +86,41 @@ def export_shop_documents(lines: DataFrame, out_dir: str, patterns: Sequence[str
 
 def export_shop_chunks(lines: DataFrame, out_dir: str, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
     """Write shop documents as a table of numbered chunks, and the bad-shop-id quarantine."""
-    sinks.write_table(shop_line_rejects(lines), os.path.join(out_dir, "shop_line_rejects"))
-    return _written(shops.document_chunks(shops.cleaned_shop_lines(lines, patterns), seg), os.path.join(out_dir, "shop_document_chunks"))
+    place = ["line_id", "file_name", "line_no"]
+    parsed = _written(shops.parsed_shop_lines(lines, patterns, place), os.path.join(out_dir, "parsed_shop_lines"))
+    sinks.write_table(parsed.where("shop_id is null").select(*place, F.lit("bad_shop_id").alias("reason"), "line"), os.path.join(out_dir, "shop_line_rejects"))
+    return _written(shops.document_chunks(parsed.where("shop_id is not null"), seg), os.path.join(out_dir, "shop_document_chunks"))
 
 
 def export_category_records(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write typed records and the quarantine."""
-    parsed = category_parse(lines)
+    place, values = ["line_id", "file_name", "line_no"], ["category_id", "parent_id", "shop_id", "label"]
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed = _written(category_parse(lines).select(*place, "reason", rejected, *values), os.path.join(out_dir, "parsed_category_lines"))
     sinks.write_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason", "line"),
                       os.path.join(out_dir, "category_line_rejects"))
     return _written(parsed.where(F.col("reason").isNull()).select("line_id", "category_id", "parent_id", "shop_id", "label"),
                     os.path.join(out_dir, "category_records"))
 
 
-def _export_commodity_rejects(dump: DataFrame, out_dir: str) -> None:
-    sinks.write_table(commodity_parse(dump).where(F.col("reason").isNotNull()).select(
-        "rec_key", "reason", F.when(F.col("value").isNotNull(), F.col("n_fields")).cast("int").alias("n_fields")),
-        os.path.join(out_dir, "commodity_record_rejects"))
+def _parsed_commodities(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Write the quarantine and return the typed valid records, both from rows that are parsed once."""
+    attributes = [f"attr{i}" for i in COMMODITY_PATH_FIELDS]
+    n_fields = F.when(F.col("value").isNotNull(), F.col("n_fields")).cast("int").alias("n_fields")
+    parsed = _written(commodity_parse(dump).select("rec_key", "reason", n_fields, "commodity_id", *attributes, "path"), os.path.join(out_dir, "parsed_commodities"))
+    sinks.write_table(parsed.where("reason is not null").select("rec_key", "reason", "n_fields"), os.path.join(out_dir, "commodity_record_rejects"))
+    return parsed.where("reason is null").select("rec_key", "commodity_id", *attributes, "path")
 
 
 def export_commodity_records(dump: DataFrame, out_dir: str) -> DataFrame:
     """Write typed commodity records and the quarantine."""
-    _export_commodity_rejects(dump, out_dir)
-    return _written(commodities.commodity_records(dump), os.path.join(out_dir, "commodity_records"))
+    return _written(_parsed_commodities(dump, out_dir), os.path.join(out_dir, "commodity_records"))
 
 
 def export_commodity_paths(dump: DataFrame, out_dir: str) -> DataFrame:
     """Write the bad-record quarantine and ``commodity_id<TAB>paths`` lines in id order."""
-    _export_commodity_rejects(dump, out_dir)
-    return _ordered_text(commodities.commodity_paths(dump), os.path.join(out_dir, "commodity_paths"), "commodity_id", "paths", ["commodity_id"])
+    paths = commodities.paths_of_records(_parsed_commodities(dump, out_dir))
+    return _ordered_text(paths, os.path.join(out_dir, "commodity_paths"), "commodity_id", "paths", ["commodity_id"])
 
 
 def export_label_counts(lines: DataFrame, out_dir: str) -> DataFrame:

@@ -60,6 +60,14 @@ def cleaned_shop_lines(lines: DataFrame, patterns: Sequence[str], case_sensitive
     return evaluate_once(accepted, label=cleaned_label("fields", patterns, case_sensitive)).drop("fields")
 
 
+def parsed_shop_lines(lines: DataFrame, patterns: Sequence[str], place: Sequence[str]) -> DataFrame:
+    """Four-field lines with the columns ``place``, ``shop_id`` and cleaned ``label``, or the raw ``line`` where the shop id is bad."""
+    four = four_field_lines(lines).select(*place, "line", parse_int(field("fields", 2), "int").alias("shop_id"), "fields")
+    good = F.col("shop_id").isNotNull()
+    cleaned = evaluate_once(four, label=F.when(good, cleaned_label("fields", patterns)))
+    return cleaned.select(*place, "shop_id", "label", F.when(~good, F.col("line")).alias("line"))
+
+
 def segmented_shop_lines(lines: DataFrame, patterns: Sequence[str], seg: Segmenter) -> DataFrame:
     """Cleaned shop lines with ``tokens``, the segmented label."""
     return evaluate_once(cleaned_shop_lines(lines, patterns), tokens=seg("label"))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from katalo.functions.segment import Segmenter
+from katalo.operators import similarity
 from katalo.operators.ranking import running_total_within_groups
 from katalo.operators.records import commodity_records
 from katalo.plans import commodities, days, exports, inputs, labels, shops, spelling
@@ -115,6 +116,21 @@ def test_attribute_sets_have_their_exact_support(spark):
         assert r.share == pytest.approx(r.support / len(own)) and r.lift == pytest.approx(r.share / expected)
 
 
+def test_similar_rows_in_small_blocks(spark, monkeypatch):
+    for name, value in (("DENSE_FEATURES", 5), ("ROWS_AT_ONCE", 7), ("BLOCK_ROWS", 40)):
+        monkeypatch.setattr(similarity, name, value)
+    pick = random.Random(1)
+    rows = {i: {f"f{min(int(pick.paretovariate(0.6)), 400)}": pick.choice([0.0, 0.5, 1.0, 3.0]) for _ in range(pick.randint(1, 12))} for i in range(200)}
+    entries = spark.createDataFrame([(i, f, w) for i, own in rows.items() for f, w in own.items()], "id long, f string, w double")
+    got = defaultdict(list)
+    for r in similarity.top_k_cosine(entries, "id", "f", "w", 4).orderBy("id", "rank").collect():
+        got[r.id].append(round(r.similarity, 9))
+    norm = {i: sum(w * w for w in own.values()) ** 0.5 for i, own in rows.items()}
+    for i, own in rows.items():
+        all_scores = [sum(w * rows[j].get(f, 0) for f, w in own.items()) / (norm[i] * norm[j]) for j in rows if j != i and norm[i] * norm[j]]
+        assert got[i] == [round(s, 9) for s in sorted(all_scores, reverse=True) if s > 0][:4]
+
+
 def neighbours(a, b):
     if a == b or abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 4:
         return False
