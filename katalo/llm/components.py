@@ -15,16 +15,14 @@ def components(links: DataFrame) -> DataFrame:
     long chains shorten by halves; it ends when no label changes. Returns
     ``node`` and ``component``. An empty table gives an empty one.
     """
-    edges = stored(links.where("a <> b").select("a", "b")
-                   .unionByName(links.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-                   .distinct(), "links")
+    links = links.where("a <> b").select("a", "b")
+    edges = stored(links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))), "links")
     labels = stored(edges.groupBy(F.col("a").alias("node"))
-                    .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+                    .agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
     while True:
-        near = (edges.join(labels, F.col("b") == F.col("node"))
-                .groupBy("a").agg(F.min("component").alias("near")))
-        lower = (labels.join(near, F.col("node") == F.col("a"))
-                 .select("node", F.col("component").alias("before"), F.least("component", "near").alias("label")))
+        near = edges.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), F.col("component").alias("label"), F.lit(None).cast("long").alias("before"))
+        own = labels.select("node", F.col("component").alias("label"), F.col("component").alias("before"))
+        lower = near.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         roots = labels.select(F.col("node").alias("label"), F.col("component").alias("root"))
         after = stored(lower.join(roots, "label", "left")
                        .select("node", "before", F.least("label", F.coalesce("root", "label")).alias("component")),

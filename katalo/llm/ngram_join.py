@@ -109,12 +109,11 @@ def _fits(a: str, b: str, similarity: int) -> Column:
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int, similarity: int) -> DataFrame:
-    """Those of the distinct pairs of classes ``a < b`` whose whole sets are similar enough."""
+    """Those of the distinct, stored pairs of classes ``a < b`` whose whole sets are similar enough."""
     left = classes.select(F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("parts").alias("parts_a"))
     right = classes.select(F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("parts").alias("parts_b"))
     room = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    pairs = small(stored(pairs, "pairs"))
-    pairs = stored(pairs.join(left, "a").join(right, "b")
+    pairs = stored(small(pairs).join(left, "a").join(right, "b")
                    .where(room * (100 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")))
                    .select("a", "b"), "candidates")
     wanted = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "compared-classes"))
@@ -175,13 +174,13 @@ def _grouped(documents: DataFrame, n: int, similarity: int) -> DataFrame:
     hubs = (shared.join(ties, "class").groupBy("shingle")
             .agg(F.max_by(F.struct("class", "size", "place"), F.struct("tie", "class")).alias("hub"))
             .select("shingle", "hub.*"))
-    stars = (shared.alias("x").join(hubs.alias("y"), "shingle")
-             .where((F.col("x.class") != F.col("y.class")) & _fits("x", "y", similarity))
-             .select(*_pair("x", "y")).distinct())
+    stars = stored(shared.alias("x").join(hubs.alias("y"), "shingle")
+                   .where((F.col("x.class") != F.col("y.class")) & _fits("x", "y", similarity))
+                   .select(*_pair("x", "y")).distinct(), "star-pairs")
     links = stored(_verified(stars, documents, classes, n, similarity), "star-links")
 
-    groups = small(components(links))
-    grouped = (shared.join(groups, F.col("class") == F.col("node"), "left")
+    groups = small(components(links).select(F.col("node").alias("class"), "component"))
+    grouped = (shared.join(groups, "class", "left")
                .select("shingle", "class", "size", "place", F.coalesce("component", "class").alias("component")))
     mixed = (grouped.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
              .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
@@ -191,10 +190,16 @@ def _grouped(documents: DataFrame, n: int, similarity: int) -> DataFrame:
                 apart.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
                 & (F.col("x.component") != F.col("y.component")) & _fits("x", "y", similarity))
             .select(*_pair("x", "y")).distinct().join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(stored(_verified(rest, documents, classes, n, similarity), "other-links"))
-
-    named = (members.join(small(components(links)), F.col("class") == F.col("node"), "left")
-             .withColumn("group", F.when(F.col("size") > 0, F.coalesce("component", "class"))))
+    links = stored(_verified(stored(rest, "other-pairs"), documents, classes, n, similarity), "other-links")
+
+    # Links found last join whole groups, so only these are followed further.
+    for end in ("a", "b"):
+        links = (links.join(groups, F.col(end) == F.col("class"), "left")
+                 .withColumn(end, F.coalesce("component", end)).select("a", "b"))
+    wider = small(components(links.distinct()).select(F.col("node").alias("group"), F.col("component").alias("wider")))
+    named = (members.join(groups, "class", "left")
+             .withColumn("group", F.when(F.col("size") > 0, F.coalesce("component", "class"))).drop("component")
+             .join(wider, "group", "left").withColumn("group", F.coalesce("wider", "group")))
     first = (named.where("size > 0 and doc_id is not null").groupBy("group")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("n")))
     first = small(stored(first.where("n > 1").select("group", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "first-copies"))
