@@ -47,7 +47,11 @@ def sequence_keys(sequences: DataFrame, tokens: str = "tokens") -> tuple[DataFra
 
 
 def sequences_found(texts: DataFrame, keys: DataFrame, sizes: list[int], text: str, tokens: str = "tokens") -> DataFrame:
-    """Which sequences stand in each text as consecutive tokens: ``text``, ``size``, ``head`` and ``tail``, each once.
+    """Runs of tokens in each text that may be one of the sequences: ``text``, ``size``, ``head`` and ``tail``, each once.
+
+    Every run starts like a sequence; join with ``keys`` to leave out those that
+    end differently. Count first where only numbers matter: a sequence that
+    stands in very many texts then meets its key as a few rows.
 
     ``text`` is the column that tells texts apart; ``keys`` and ``sizes`` come from :func:`sequence_keys`.
     """
@@ -63,4 +67,4 @@ def sequences_found(texts: DataFrame, keys: DataFrame, sizes: list[int], text: s
     starts = _with_runs(texts.select(text, tokens), tokens, levels).select(text, F.explode(F.concat(*[runs(k) for k in used])).alias("r")).select(text, "r.*")
     heads = keys.select((F.length(F.bin("size")) - 1).cast("int").alias("level"), "head").distinct()
     return (starts.join(heads, ["level", "head"]).select(text, "head", F.inline("ends")).where(F.col("tail").isNotNull())
-            .join(keys.select(*KEY).distinct(), KEY, "left_semi").select(text, *KEY).distinct())
+            .select(text, *KEY).distinct())
