@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from katalo.functions.text import dump_day
 from katalo.operators.records import raw_label, four_field_lines
 from katalo.plans import inputs
 from katalo.session import scratch_path
-from katalo.sources.sinks import through_scratch
+from katalo.sources.sinks import finished_folders, through_scratch
 
 
 def dump_changes(lines: DataFrame) -> DataFrame:
@@ -36,25 +39,35 @@ def _labels_by_day(lines: DataFrame) -> DataFrame:
 
 
 def store_day_counts(lines: DataFrame, path: str) -> None:
-    """Write label counts per dump day, one partition for each day, to the new folder ``path``."""
-    counts = _labels_by_day(lines).groupBy("day", "label").agg(F.count(F.lit(1)).alias("cnt"))
-    counts.repartition("day").write.partitionBy("day").parquet(path)
+    """Write label counts per dump day, one partition for each day, to the new table ``path``."""
+    _add_version(_labels_by_day(lines).groupBy("day", "label").agg(F.count(F.lit(1)).alias("cnt")), path)
+
+
+def _add_version(counts: DataFrame, path: str) -> None:
+    counts.repartition("day").write.partitionBy("day").parquet(os.path.join(path, f"version={time.time_ns()}"))
+
+
+def day_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``day``, ``label`` and ``cnt`` of the table ``path``: of each day, its newest version."""
+    rows = (spark.read.schema("label string, cnt long, version long, day date").option("basePath", path)
+            .parquet(*finished_folders(spark, os.path.join(path, "version=*"))))
+    newest = rows.groupBy("day").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["day", "version"], "left_semi").select("day", "label", "cnt")
 
 
 def fold_day_counts(lines: DataFrame, path: str) -> DataFrame:
     """Add the labels of newly landed ``lines`` to the counts in ``path`` and return the new lines per ``day``.
 
-    Only partitions of days with new lines are read and written again. Their
-    new content is complete before the first one is replaced.
+    Only partitions of days with new lines are read and written again, each as a
+    new version beside the old one. Readers see all of them at once, and removing
+    old versions is left to the table's owner.
     """
     spark = lines.sparkSession
     new = through_scratch(_labels_by_day(lines).groupBy("day", "label").agg(F.count(F.lit(1)).alias("cnt")), "new-counts")
     days = new.groupBy("day").agg(F.sum("cnt").alias("new_lines"))
-    stored = spark.read.schema("label string, cnt long, day date").parquet(path)
     touched = [r.day for r in days.collect()]  # one date per day
-    merged = stored.where(F.col("day").isin(touched)).unionByName(new).groupBy("day", "label").agg(F.sum("cnt").alias("cnt"))
-    merged = through_scratch(merged, "merged-counts")
-    merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    old = day_counts(spark, path).where(F.col("day").isin(touched))
+    _add_version(old.unionByName(new).groupBy("day", "label").agg(F.sum("cnt").alias("cnt")), path)
     return days
 
 
@@ -65,8 +78,7 @@ def refresh_day_counts(lines: DataFrame, path: str) -> DataFrame:
     late = F.coalesce(arrival == F.lit(latest), F.lit(False))
     store_day_counts(lines.where(~late), path)
     days = fold_day_counts(lines.where(late), path)
-    stored = lines.sparkSession.read.schema("label string, cnt long, day date").parquet(path)
-    totals = stored.groupBy("day").agg(F.count(F.lit(1)).alias("labels"), F.sum("cnt").alias("lines"))
+    totals = day_counts(lines.sparkSession, path).groupBy("day").agg(F.count(F.lit(1)).alias("labels"), F.sum("cnt").alias("lines"))
     return totals.join(days, "day", "left").select("day", "labels", "lines", F.coalesce("new_lines", F.lit(0)).cast("bigint").alias("new_lines"),
                                                    F.col("new_lines").isNotNull().alias("rewritten"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from katalo.session import scratch_path
@@ -76,8 +78,19 @@ def write_record_file(df: DataFrame, path: str, key: str, value: str) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a typed result as a Parquet table, replacing an earlier run's output at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a typed result as a Parquet table. Fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and hold a whole output, in order of their names.
+
+    Spark marks an output as whole at its very end, so one that was cut short
+    is left out.
+    """
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def through_scratch(df: DataFrame, name: str) -> DataFrame:

@@ -1,22 +1,26 @@
 """A keyed table kept as a changelog of micro-batch outputs.
 
-Each micro-batch writes its rows to ``<table>/batch_id=<id>``, replacing
-that folder if the batch is replayed after a failure, so a batch's rows are
-never written twice. Reading keeps, for every key, the row of the latest
-batch that touched it: an upsert table that needs no transactional format.
+Each micro-batch writes its rows below ``<table>/batch_id=<id>``. A batch that
+is replayed after a failure writes them to a new folder there, and readers take
+the newest whole one, so its rows count once and no file is ever replaced.
+Reading keeps, for every key, the row of the latest batch that touched it: an
+upsert table that needs no transactional format.
 ``compact`` writes a snapshot that stands for all earlier batches.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from katalo.sources.sinks import finished_folders
+
 BATCH = "batch_id"
+ATTEMPT = "written_at"
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
@@ -24,18 +28,16 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
+    """Write one micro-batch's rows; those of a replay of the same batch count in their place."""
+    df.write.parquet(os.path.join(batch_path(table_dir, batch_id), f"{ATTEMPT}={time.time_ns()}"))
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    newest = {os.path.dirname(folder): folder for folder in finished_folders(spark, os.path.join(path, f"{BATCH}=*", f"{ATTEMPT}=*"))}
+    if not newest:
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*newest.values()).select(*full.fieldNames())
 
 
 def snapshots_dir(table_dir: str) -> str:
@@ -74,4 +76,4 @@ def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[
     """
     log = read_log(spark, table_dir, schema).where(F.col(BATCH) <= batch_id)
     rows = merge(log) if merge else latest(log, keys, [f.name for f in schema.fields if f.name not in keys])
-    rows.select(*schema.fieldNames()).write.parquet(batch_path(snapshots_dir(table_dir), batch_id))
+    write_batch(rows.select(*schema.fieldNames()), snapshots_dir(table_dir), batch_id)

@@ -76,13 +76,14 @@ def test_only_touched_days_are_written_again(spark, tmp_path):
     rows = [(f"x/dt=2026-03-0{d}/a", 0, f"1\t0\t5\t{label}") for d in (1, 2, 3) for label in ("tea", "tea", "cup")]
     new = [("x/dt=2026-03-02/late", 30, "1\t0\t5\ttea"), ("x/dt=2026-03-09/new", 40, "1\t0\t5\tmug"), ("no-day", 40, "1\t0\t5\tmug")]
     path = str(tmp_path / "table")
-    content = lambda: {name: open(name, "rb").read() for name in glob.glob(f"{path}/day=*/*")}
+    content = lambda: {name: open(name, "rb").read() for name in glob.glob(f"{path}/version=*/day=*/*")}
     days.store_day_counts(lines_of_days(spark, *rows), path)
     before = content()
     assert {r.day.day: r.new_lines for r in days.fold_day_counts(lines_of_days(spark, *new), path).collect()} == {2: 1, 9: 1}
-    kept = {name: data for name, data in before.items() if "03-02" not in name}
-    assert {name: data for name, data in content().items() if name in kept} == kept and len(kept) >= 2
-    table = {(r.day.day, r.label): r.cnt for r in spark.read.parquet(path).collect()}
+    after = content()
+    assert {name: data for name, data in after.items() if name in before} == before and len(before) >= 3
+    assert {name.split("/day=")[1][:10] for name in after if name not in before} == {"2026-03-02", "2026-03-09"}
+    table = {(r.day.day, r.label): r.cnt for r in days.day_counts(spark, path).collect()}
     assert table == {(d, label): n for d in (1, 2, 3) for label, n in (("tea", 2 + (d == 2)), ("cup", 1))} | {(9, "mug"): 1}
 
 

@@ -20,6 +20,9 @@ def test_latest_row_per_key_replay_and_compaction(spark):
     # a replayed batch replaces its own rows instead of adding to them
     changelog.write_batch(spark.createDataFrame([("a", 6), ("c", 1)], SCHEMA), table, 1)
     want = [("a", 6), ("b", 2), ("c", 1)]
+    # Made up for the test: a third run of the batch that was cut short before its end.
+    cut_short = os.path.join(changelog.batch_path(table, 1), f"{changelog.ATTEMPT}={2**62}")
+    spark.createDataFrame([("a", 7)], SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(cut_short)
     assert sorted(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == want
     changelog.compact(spark, table, SCHEMA, ["label"], 1)
     assert sorted(tuple(r) for r in changelog.read_latest(spark, table, SCHEMA, ["label"]).collect()) == want
