@@ -18,7 +18,7 @@ def _best_neighbours(labels: DataFrame) -> DataFrame:
     A label is filed under every text that is left when one of its characters
     is deleted, and under its own text with a gap at every place. All labels
     filed under one text and place are neighbours of each other, so each group
-    only has to offer its best and second-best member. The text is known by
+    only has to offer its best member. The text is known by
     hashes of what stands before and after the place, 128 bits in all.
     """
     size, at = F.char_length("label"), F.col("at")
