@@ -74,3 +74,11 @@ def test_sequences_of_every_size(spark):
     joined = lambda t: f" {' '.join(map(str, t))} "
     want = {r.id: {joined(w) for w in wanted if w and joined(w) in joined(r.tokens)} for r in texts.collect()}
     assert {r.id: {joined(t) for t in r.t} for r in found} == {i: w for i, w in want.items() if w}
+
+
+def test_runs_that_only_start_like_a_sequence_do_not_go_on(spark):
+    word = [f"w{i}" for i in range(64)]
+    keys, sizes = mentions.sequence_keys(spark.createDataFrame([(word[:n],) for n in range(32, 64)], "tokens array<string>"))
+    texts = spark.createDataFrame([(i, [*word[:32], *[f"x{i}"] * 40]) for i in range(20)] + [(0, word[:32])], "id long, tokens array<string>")
+    found = mentions.sequences_found(texts, keys, sizes, "id").collect()
+    assert sorted((r.id, r.size) for r in found) == [(i, 32) for i in range(20)]
