@@ -51,6 +51,13 @@ def test_distinct_label_estimates_within_bounds(spark, d):
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
+def test_precise_label_estimates_of_many_small_shops(spark):
+    lines = spark.range(6000).select("id", F.format_string("1\t0\t%d\tlabel %d\x02", F.floor(F.col("id") / 3), F.col("id") % 2).alias("line"))
+    lines = lines.union(spark.createDataFrame([(6000, "1\t0\t7000\t\x02")], lines.schema)).withColumnRenamed("id", "line_id")
+    est = shops.distinct_labels_estimate(lines, [], rsd=0.001).collect()
+    assert {r.shop_id: r.labels_est for r in est} == {**dict.fromkeys(range(2000), 2), 7000: 1}
+
+
 def test_distinct_word_estimates_within_bounds(spark, d):
     est = {r["day"]: r["words_est"] for r in words.approx_distinct_words_job(spark, d).collect()}
     toks = words.words(inputs.text_lines(spark, d)).select("word")
