@@ -132,6 +132,16 @@ def test_similar_rows_in_small_blocks(spark, monkeypatch):
         assert got[i] == [round(s, 9) for s in sorted(all_scores, reverse=True) if s > 0][:4]
 
 
+def test_blocks_of_similar_rows_are_not_shuffled_for_every_pair(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 10)
+    entries = spark.range(400).selectExpr("id", "concat('f', id % 50) as f", "1.0D as w")
+    similar = similarity.top_k_cosine(entries, "id", "f", "w", 4)
+    similar.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1
+    assert similar.count() == 400 * 4
+
+
 def neighbours(a, b):
     if a == b or abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 4:
         return False
