@@ -112,10 +112,12 @@ def attribute_sets(records: DataFrame, least_share: float = 0.01, least: int = 5
         F.collect_list(F.when(F.col("word") != "", F.col("word"))).alias("items"))
     words = through_scratch(words, "commodity-words")
     total = words.count()
+    tasks = records.sparkSession.sparkContext.defaultParallelism
     need = max(least, -(-round(total * least_share * 1_000_000) // 1_000_000))
     # Half a commodity less, as the share is multiplied by the total again and rounded up.
-    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (need - 0.5) / max(total, 1)), numPartitions=records.sparkSession.sparkContext.defaultParallelism)
-    found = sets.fit(words).freqItemsets.where(F.col("freq") >= need)
+    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (need - 0.5) / max(total, 1)), numPartitions=tasks)
+    # The words of many commodities fill few files, but take long to count.
+    found = sets.fit(words.repartition(tasks)).freqItemsets.where(F.col("freq") >= need)
     found = through_scratch(found.select(F.array_sort("items").alias("words"), F.col("freq").alias("support")), "word-sets")
     single = found.where("size(words) = 1").select(F.col("words")[0].alias("word"), (F.col("support") / total).alias("alone"))
     expected = (found.where("size(words) > 1").select("words", "support", F.explode("words").alias("word")).join(single, "word")

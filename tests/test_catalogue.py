@@ -142,6 +142,20 @@ def test_blocks_of_similar_rows_are_not_shuffled_for_every_pair(spark, monkeypat
     assert similar.count() == 400 * 4
 
 
+def test_word_sets_are_counted_by_all_cores(spark, monkeypatch):
+    tasks = []
+
+    class Observed(commodities.FPGrowth):
+        def fit(self, words):
+            tasks.append(words.rdd.getNumPartitions())
+            return super().fit(words)
+
+    monkeypatch.setattr(commodities, "FPGrowth", Observed)
+    records = spark.range(60).selectExpr("id as commodity_id", "'tea' as attr60", "if(id % 2 = 0, 'cup', '') as attr61").coalesce(1)
+    assert [(r.words, r.support) for r in commodities.attribute_sets(records).collect()] == [(["cup", "tea"], 30)]
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def neighbours(a, b):
     if a == b or abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 4:
         return False
