@@ -5,13 +5,15 @@ folder as a file stream, keeps
 its progress and any aggregation state in a checkpoint folder, and writes
 each micro-batch through :mod:`katalo.streaming.changelog`, so a stop and a
 restart neither lose nor double-count a line. ``run`` processes everything
-that has landed and returns; call it again after more files land.
+that has landed and returns; call it again after more files land. A batch that
+feeds several tables is read from its files for each of them instead of being
+kept in memory, so what a task reads does not grow with the batch.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
@@ -112,16 +114,6 @@ def _run(stream_writer) -> None:
         raise query.exception()
 
 
-def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run_batch
-
-
 # Running label counts --------------------------------------------------------
 
 def run_label_counts(spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None) -> None:
@@ -164,17 +156,16 @@ def run_category_ingest(spark: SparkSession, folders: StreamFolders, files_per_b
     records, rejects = folders.table("records"), folders.table("rejects")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = category_parse(batch).persist()
+        parsed = category_parse(batch)
         changelog.write_batch(
             parsed.where(F.col("reason").isNull()).select(*RECORD_SCHEMA.fieldNames()), records, batch_id
         )
         changelog.write_batch(
             parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), rejects, batch_id
         )
-        parsed.unpersist()
 
     lines = read_landed(spark, folders.landing, CATEGORY_LINE_SCHEMA, files_per_batch)
-    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_each_batch(ingest)))
+    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(ingest))
 
 
 def ingested_records(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -209,7 +200,7 @@ def run_shop_documents(spark: SparkSession, folders: StreamFolders, patterns: Se
         changelog.write_batch(concat_counted(history, "shop_id", "piece", "n", "document"), docs_t, batch_id)
 
     lines = read_landed(spark, folders.landing, CATEGORY_LINE_SCHEMA, files_per_batch)
-    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_each_batch(upsert)))
+    _run(lines.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(upsert))
 
 
 def shop_documents(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -241,7 +232,7 @@ def run_commodity_paths(spark: SparkSession, folders: StreamFolders, files_per_b
         changelog.write_batch(concat_counted(history, "commodity_id", "path", "n", "paths"), paths_t, batch_id)
 
     dump = read_landed(spark, folders.landing, COMMODITY_SCHEMA, files_per_batch)
-    _run(dump.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(_each_batch(upsert)))
+    _run(dump.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(upsert))
 
 
 def commodity_rejects(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -6,7 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
-from katalo.streaming import jobs
+from katalo.functions.segment import Segmenter
+from katalo.streaming import changelog, jobs
 
 
 def folders():
@@ -54,3 +55,23 @@ def test_compaction_between_two_runs_keeps_the_documents(spark):
     got = {r.commodity_id: r.paths for r in jobs.commodity_paths(spark, f).collect()}
     assert got == {5: "o//v p//v p//v", 6: "q//v"}
     assert [tuple(r) for r in jobs.commodity_rejects(spark, f).collect()] == [(4, "bad_id", 1)]
+
+
+def test_batches_for_several_tables_are_read_from_files_not_from_memory(spark, monkeypatch):
+    plans, write = [], changelog.write_batch
+
+    def noted(df, table, batch_id):
+        plans.append(df._jdf.queryExecution().toString())
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(changelog, "write_batch", noted)
+    f, g, h = folders(), folders(), folders()
+    land(spark, f, "a", [*lines("2026-03-05", "x", "y"), (2, "f", 2, None, "no fields"), (3, "f", 3, None, None)], jobs.CATEGORY_LINE_SCHEMA)
+    jobs.run_category_ingest(spark, f)
+    assert sorted(tuple(r) for r in jobs.ingested_records(spark, f).collect()) == [(0, 1, 0, 7, "x"), (1, 1, 0, 7, "y")]
+    assert sorted((r.line_id, r.reason) for r in jobs.ingested_rejects(spark, f).collect()) == [(2, "field_count"), (3, "null_line")]
+    land(spark, g, "a", lines("2026-03-05", "x", "y"), jobs.CATEGORY_LINE_SCHEMA)
+    jobs.run_shop_documents(spark, g, [], Segmenter(spark, []))
+    land(spark, h, "a", [(4, "")], jobs.COMMODITY_SCHEMA)
+    jobs.run_commodity_paths(spark, h)
+    assert len(plans) == 8 and not [p for p in plans if "InMemoryRelation" in p]
